@@ -51,13 +51,16 @@ def window_features(enriched: DataFrame, ts: str = "timestamp", duration: str =
 
 
 def window_interactions(enriched: DataFrame, ts: str = "timestamp", duration: str = DEFAULT_WINDOW) -> DataFrame:
-    """(window, user_session, interactions): every event's (vec, weight) pair, unordered."""
+    """(window, user_session, interactions): every event's (vec, weight) pair.
+
+    The list is a multiset; it is sorted so that equal groups give equal rows.
+    """
     return (
         enriched.where(F.col(ts).isNotNull())
         .groupBy(F.window(ts, duration).alias("window"), SESSION)
         .agg(
-            F.collect_list(
-                F.struct(F.col("prod_vec").alias("vec"), action_weight("event_type").alias("weight"))
+            F.array_sort(
+                F.collect_list(F.struct(F.col("prod_vec").alias("vec"), action_weight("event_type").alias("weight")))
             ).alias("interactions")
         )
     )

@@ -117,3 +117,27 @@ def session_window_scoring(spark: SparkSession, tables_dir: str, version: str =
     coeffs = inputs.coefficients(spark, tables_dir, version, profile)
     return windows.score_session_windows(inputs.enriched_lines(spark, tables_dir, version), coeffs, gap=gap)
 
+
+
+def stream_enrich(spark: SparkSession, tables_dir: str, version: str = "v1", out_dir: str | None = None) -> DataFrame:
+    """Stream the landing lines table through the vector join and read the result back.
+
+    Runs until the lines present now are processed (available-now trigger),
+    writing to ``out_dir`` (default a fresh folder under the checkpoint root).
+    """
+    from clickscore.operators.enrich import VECTOR_LOOKUP_MAX_ROWS, bounded_broadcast
+    from clickscore.session import work_dir
+    from clickscore.sources.files import table_path
+    from clickscore.streaming.enrich import enrich_lines, read_lines_stream
+
+    out = out_dir or work_dir(spark, "stream-enrich")
+    lookup = bounded_broadcast(inputs.vectors(spark, tables_dir, version), VECTOR_LOOKUP_MAX_ROWS)
+    stream = enrich_lines(read_lines_stream(spark, table_path(tables_dir, "landing_lines")), lookup)
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{out}/rows")
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/rows")
