@@ -92,3 +92,37 @@ def late_lines(lines: DataFrame, lookup: DataFrame, delay: str = "10 minutes", d
     return with_mark.select(
         "file_name", "line_no", "user_session", "ts", window_end.alias("window_end"), "watermark"
     ).where(F.col("window_end") <= F.col("watermark"))
+
+
+# Candidate watermark delays, in minutes, for the landing-delay report.
+WATERMARK_DELAYS = (1, 5, 10, 20, 30, 60, 120, 180)
+
+
+def landing_time(file_name: str = "file_name"):
+    """Landing instant from a file name 'events_<epoch ms>_n<NN>.json'; null otherwise."""
+    millis = F.regexp_extract(F.col(file_name), r"^events_(\d+)_", 1)
+    return F.when(millis != F.lit(""), F.timestamp_millis(millis.cast("long")))
+
+
+def watermark_coverage(lines: DataFrame, delays_minutes=WATERMARK_DELAYS) -> DataFrame:
+    """(delay_minutes, lines, late_lines, late_share) for each candidate watermark delay.
+
+    A line counts when both its event time and its file's landing time are
+    known; it is late for a delay when it landed more than that long after its
+    event time. One aggregation computes every delay.
+    """
+    parsed = parse_landing_lines(lines).select(
+        ((F.unix_micros(landing_time()) - F.unix_micros(parse_event_time("event_time"))) / F.lit(1e6)).alias("lag_s")
+    ).where(F.col("lag_s").isNotNull())
+    counts = parsed.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count(F.when(F.col("lag_s") > F.lit(60.0 * d), F.lit(1))).alias(f"d{d}") for d in delays_minutes],
+    )
+    pairs = ", ".join(f"{int(d)}, `d{d}`" for d in delays_minutes)
+    stacked = counts.select("n", F.expr(f"stack({len(delays_minutes)}, {pairs}) as (delay_minutes, late_lines)"))
+    return stacked.select(
+        F.col("delay_minutes").cast("int"),
+        F.col("n").alias("lines"),
+        F.col("late_lines").cast("long"),
+        (F.col("late_lines") / F.col("n")).alias("late_share"),
+    )

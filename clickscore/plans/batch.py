@@ -28,3 +28,16 @@ def batch_intent_scoring(spark: SparkSession, tables_dir: str, version: str = "v
 def daily_intent_scoring(spark: SparkSession, tables_dir: str, version: str = "v1", profile: str = "demo") -> DataFrame:
     """One scored and routed row per UTC day and session of the history."""
     return score_history(spark, tables_dir, version, profile, "1 day")
+
+
+def bucket_conversion(spark: SparkSession, tables_dir: str, version: str = "v1", profile: str = "demo") -> DataFrame:
+    """Purchase rate of the daily (window, session) rows in each intent bucket."""
+    from clickscore.functions.events import clean_price, parse_event_time
+    from clickscore.operators.calibration import bucket_conversion as conversion
+
+    events = inputs.history(spark, tables_dir).select(
+        "event_type", "product_id", "user_session",
+        parse_event_time("event_time").alias("timestamp"), clean_price("price").alias("price_val"),
+    )
+    coeffs = inputs.coefficients(spark, tables_dir, version, profile)
+    return conversion(events, inputs.norm_lookup(spark, tables_dir, version), coeffs)

@@ -29,6 +29,7 @@ JOBS = {
     # batch scoring of the history
     "batch_intent_scoring": batch.batch_intent_scoring,
     "daily_intent_scoring": batch.daily_intent_scoring,
+    "bucket_conversion": batch.bucket_conversion,
     # landing lines: parsing, window scoring, quality
     "landing_json_parse": landing.landing_json_parse,
     "landing_type_drift": landing.landing_type_drift,
@@ -45,6 +46,7 @@ JOBS = {
     "next_best_action": landing.next_best_action,
     "session_window_scoring": landing.session_window_scoring,
     "stream_enrich": landing.stream_enrich,
+    "watermark_coverage": landing.watermark_coverage,
     # reports over Gold
     "action_feed": gold.action_feed,
     "bucket_distribution": gold.bucket_distribution,

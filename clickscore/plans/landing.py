@@ -141,3 +141,8 @@ def stream_enrich(spark: SparkSession, tables_dir: str, version: str = "v1", out
     )
     query.awaitTermination()
     return spark.read.parquet(f"{out}/rows")
+
+
+def watermark_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of landing lines that land later than each candidate watermark delay."""
+    return quality.watermark_coverage(inputs.landing_lines(spark, tables_dir))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickscore.operators.enrich import VECTOR_LOOKUP_MAX_ROWS, NORM_LOOKUP_MAX_ROWS, bounded_broadcast
+from clickscore.operators.enrich import NORM_LOOKUP_MAX_ROWS, VECTOR_LOOKUP_MAX_ROWS, bounded_broadcast
 from clickscore.operators.windows import DEFAULT_WINDOW
 from clickscore.sources.lakehouse import Lakehouse
 from clickscore.sources.models import Coefficients, effective_coefficients
@@ -44,9 +44,8 @@ class ScoringModel:
 
 
 def _lookups(model: ScoringModel) -> tuple[DataFrame, DataFrame]:
-    vectors = model.vectors.persist()
-    silver_side = bounded_broadcast(vectors, VECTOR_LOOKUP_MAX_ROWS)
-    gold_side = bounded_broadcast(energy_lookup(vectors), NORM_LOOKUP_MAX_ROWS)
+    silver_side = bounded_broadcast(model.vectors, VECTOR_LOOKUP_MAX_ROWS)
+    gold_side = bounded_broadcast(energy_lookup(model.vectors), NORM_LOOKUP_MAX_ROWS)
     return silver_side, gold_side
 
 
