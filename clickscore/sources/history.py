@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from clickscore.schemas import HISTORY_FIELDS, HISTORY_TEXT_SCHEMA, RAW_EVENT_FIELDS
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_history_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Read a CSV export with a header; all nine fields are strings.
 
-    Quoted empty fields stay empty strings; unquoted empty fields are null.
+    White space inside fields is kept. With the default ``null_value`` an empty
+    field reads as null; an export that marks nulls (for example ``\\N``)
+    keeps empty strings apart from nulls when read with that marker.
     """
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
-        .option("emptyValue", "")
-        .option("multiLine", "false")
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .schema(HISTORY_TEXT_SCHEMA)
         .csv(path)
     )
