@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -13,25 +13,25 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     fs.mkdirs(jpath)
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move ``src`` to ``dst``; a directory rename is atomic on HDFS-like stores."""
-    fs, jsrc = _fs_and_path(spark, src)
-    _, jdst = _fs_and_path(spark, dst)
+    fs, jsrc = hadoop_path(spark, src)
+    _, jdst = hadoop_path(spark, dst)
     return bool(fs.rename(jsrc, jdst))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder (no data is read)."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))

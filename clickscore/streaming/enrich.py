@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clickscore.functions.events import clean_price, parse_event_time
-from clickscore.sources.files import _fs_and_path
+from clickscore.sources.files import hadoop_path
 from clickscore.sources.landing import parse_landing_lines
 
 LINES_SCHEMA = T.StructType(
@@ -29,7 +29,7 @@ ENRICHED_COLUMNS = ("file_name", "line_no", "user_session", "event_type", "times
 
 def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a Parquet table of raw lines; ``path`` is its folder or a single Parquet file."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

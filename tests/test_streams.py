@@ -122,3 +122,37 @@ def test_refuses_incomplete_model(spark):
             spark.read.parquet(f"{tables}/model_coeffs.parquet"),
             version="v3",
         )
+
+
+def test_session_windows_are_emitted_once_closed(spark, model):
+    from clickscore.operators.enrich import bounded_broadcast
+    from clickscore.operators.windows import score_session_windows
+    from clickscore.sources.lakehouse import Lakehouse
+    from clickscore.sources.vectors import energy_lookup
+    from clickscore.streaming.layers import start_bronze
+    from clickscore.streaming.sessions import start_session_scores
+    from clickscore.plans.inputs import enrich_events
+    from clickscore.sources.landing import parse_landing_lines
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    files = [
+        [ev("a", "00:00:10"), ev("a", "00:20:00"), ev("b", "00:05:00")],
+        [ev("a", "00:55:00"), ev("b", "00:50:00")],
+        [ev("z", "03:00:00")],  # moves the watermark past every earlier window
+    ]
+    for k, lines in enumerate(files):
+        write_landing_file(landing, f"f{k}.json", lines, 1_700_000_000 + 10 * k)
+    lake = Lakehouse(tempfile.mkdtemp(prefix="lake-"))
+    start_bronze(spark, landing, lake, "available_now", 1).awaitTermination()
+    lookup = bounded_broadcast(energy_lookup(model.vectors), 1000)
+    start_session_scores(spark, lake, lookup, model.coefficients, max_files_per_trigger=1).awaitTermination()
+    streamed = spark.read.parquet(f"{lake.root}/gold_sessions")
+    got = {(r["user_session"], r["window"]["start"].strftime("%H:%M:%S"), r["depth"]) for r in streamed.collect()}
+    assert got == {("a", "00:00:10", 2), ("a", "00:55:00", 1), ("b", "00:05:00", 1), ("b", "00:50:00", 1)}
+    lines = spark.createDataFrame(
+        [("f", i, b) for i, b in enumerate(line for f in files for line in f)], "file_name string, line_no int, body string"
+    )
+    batch = score_session_windows(enrich_events(parse_landing_lines(lines), energy_lookup(model.vectors)),
+                                  model.coefficients)
+    closed = batch.where("user_session <> 'z'")
+    assert closed.exceptAll(streamed.select(*closed.columns)).count() == 0
