@@ -77,18 +77,16 @@ def session_cart_value(enriched: DataFrame) -> DataFrame:
     return exclude_purchases(enriched).groupBy(SESSION).agg(cart_sum().alias("cart_price_sum"))
 
 
-def training_set(clean: DataFrame, lookup: DataFrame, counted: Column | None = None) -> DataFrame:
+def training_set(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     """(user_session, weighted_energy, cart_price_sum, label) in one aggregation.
 
     Labels use every row with a product; features use the non-purchase rows
-    with a vector (and ``counted``, when given). A session appears when its key
-    is not null and at least one row feeds its features, which is what joining
-    the feature and label tables on the session key gives, without the join.
+    with a vector. A session appears when its key is not null and at least one
+    row feeds its features, which is what joining the feature and label tables
+    on the session key gives, without the join.
     """
     joined = attach_vectors(clean, lookup, how="left")
     feeds = F.col("l1_norm").isNotNull() & feature_row()
-    if counted is not None:
-        feeds = feeds & counted
     agg = joined.groupBy(SESSION).agg(
         energy_sum(feeds).alias("weighted_energy"),
         cart_sum(feeds).alias("cart_price_sum"),
@@ -103,17 +101,36 @@ def strict_prepurchase_training_set(clean: DataFrame, lookup: DataFrame) -> Data
 
     In a session with a timed purchase, only rows with a time strictly before
     the earliest such purchase count; other sessions keep all non-purchase
-    rows. Labels are unchanged. The per-session purchase time is joined back
-    on the session key; adaptive execution splits a hot session's partition.
+    rows. Labels are unchanged. Rows are first reduced to one per (session,
+    instant), so finding each session's first purchase sorts at most one row
+    per instant of a session, however many events a busy session holds, and
+    no raw row is joined back on the session key.
     """
-    first = (
-        clean.where(is_purchase("event_type") & F.col("ts").isNotNull())
-        .groupBy(SESSION)
-        .agg(F.min("ts").alias("_first_purchase"))
+    joined = attach_vectors(clean, lookup, how="left")
+    feeds = F.col("l1_norm").isNotNull() & feature_row()
+    per_instant = joined.groupBy(SESSION, F.col("ts").alias("_ts")).agg(
+        energy_sum(feeds).alias("_energy"),
+        cart_sum(feeds).alias("_cart"),
+        F.count(F.when(feeds, F.lit(1))).alias("_feeds"),
+        F.max(F.when(is_purchase("event_type"), F.lit(1)).otherwise(F.lit(0))).alias("_bought"),
+    )
+    whole_session = Window.partitionBy(SESSION)
+    timed_purchase = F.when((F.col("_bought") == 1) & F.col("_ts").isNotNull(), F.col("_ts"))
+    marked = per_instant.select(
+        "*",
+        F.min(timed_purchase).over(whole_session).alias("_first_purchase"),
+        F.max("_bought").over(whole_session).alias("_label"),
     )
-    keyed = clean.join(first, SESSION, "left")
-    before = F.col("_first_purchase").isNull() | (F.col("ts").isNotNull() & (F.col("ts") < F.col("_first_purchase")))
-    return training_set(keyed, lookup, counted=before)
+    before = F.col("_first_purchase").isNull() | (
+        F.col("_ts").isNotNull() & (F.col("_ts") < F.col("_first_purchase"))
+    )
+    agg = marked.where(before).groupBy(SESSION).agg(
+        F.sum("_energy").alias("weighted_energy"),
+        F.sum("_cart").alias("cart_price_sum"),
+        F.max("_label").cast("int").alias("label"),
+        F.sum("_feeds").alias("_feature_rows"),
+    )
+    return agg.where(F.col(SESSION).isNotNull() & (F.col("_feature_rows") > 0)).drop("_feature_rows")
 
 
 def feature_vector(training: DataFrame) -> DataFrame:
