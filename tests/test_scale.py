@@ -64,3 +64,17 @@ def test_history_scan_reads_only_needed_columns(spark, sf001):
 def test_session_features_aggregate_partially(spark, sf001):
     plan = plan_text(history.training_set(spark, sf001))
     assert plan.count("HashAggregate") >= 2 and "partial_" in plan
+
+
+def test_score_quantiles_stay_within_one_percent_rank(spark, sf001):
+    from clickscore.plans import gold
+
+    scores = sorted(r["intent_score"] for r in gold.gold_for_landing(spark, sf001).select("intent_score").collect())
+    n = len(scores)
+    got = {r["q"]: r["intent_score"] for r in gold.score_quantiles_approx(spark, sf001).collect()}
+    assert sorted(got) == [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
+    for q, value in got.items():
+        ranks = [i + 1 for i, s in enumerate(scores) if s == value]
+        assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
+    values = [got[q] for q in sorted(got)]
+    assert values == sorted(values)
