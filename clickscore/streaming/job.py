@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,10 +44,20 @@ class ScoringModel:
         return cls(version_vectors(vectors, version), coefficients)
 
 
+# A live job bounds each micro-batch so a backlog of landed files is worked
+# off in steps instead of one oversized batch.
+LIVE_MAX_FILES_PER_TRIGGER = 1000
+
+
 def _lookups(model: ScoringModel) -> tuple[DataFrame, DataFrame]:
-    silver_side = bounded_broadcast(model.vectors, VECTOR_LOOKUP_MAX_ROWS)
-    gold_side = bounded_broadcast(energy_lookup(model.vectors), NORM_LOOKUP_MAX_ROWS)
-    return silver_side, gold_side
+    """The Silver and Gold lookups, cached: every micro-batch joins them again.
+
+    Both pass a row-count bound before they are broadcast, so the cache is
+    small; otherwise they stay shuffle joins.
+    """
+    vectors = model.vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    norms = energy_lookup(vectors).persist(StorageLevel.MEMORY_AND_DISK)
+    return bounded_broadcast(vectors, VECTOR_LOOKUP_MAX_ROWS), bounded_broadcast(norms, NORM_LOOKUP_MAX_ROWS)
 
 
 def run_scoring_job(spark: SparkSession, landing_dir: str, lakehouse_root: str, model: ScoringModel,
@@ -77,11 +88,12 @@ def run_scoring_job(spark: SparkSession, landing_dir: str, lakehouse_root: str,
 
 def start_scoring_job(spark: SparkSession, landing_dir: str, lakehouse_root: str, model: ScoringModel,
                       trigger: str = "2 seconds", window: str = DEFAULT_WINDOW,
-                      watermark: str = DEFAULT_WATERMARK) -> list[StreamingQuery]:
+                      watermark: str = DEFAULT_WATERMARK,
+                      max_files_per_trigger: int = LIVE_MAX_FILES_PER_TRIGGER) -> list[StreamingQuery]:
     """Start the three layers continuously; returns the running queries (Bronze first)."""
     lake = Lakehouse(lakehouse_root.rstrip("/"))
     silver_side, gold_side = _lookups(model)
-    bronze = start_bronze(spark, landing_dir, lake, trigger)
+    bronze = start_bronze(spark, landing_dir, lake, trigger, max_files_per_trigger)
     wait_for_commit_log(spark, lake.bronze)
     silver = start_silver(spark, lake, silver_side, trigger, watermark)
     gold = start_gold(spark, lake, gold_side, model.coefficients, trigger, window, watermark)
