@@ -16,9 +16,9 @@ from pyspark.sql.window import Window
 
 from clickscore.functions.events import action_weight, cart_price, clean_price, is_purchase, parse_event_time
 from clickscore.operators.enrich import attach_vectors
+from clickscore.operators.ordered import positions_within
 
 SESSION = "user_session"
-_MIN_LONG = -(2**63)
 MAX_SENTENCE_LENGTH = 1000
 
 
@@ -140,39 +140,14 @@ def feature_vector(training: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_sk", F.coalesce(F.col(SESSION), F.lit(""))).withColumn("_sn", F.col(SESSION).isNull())
-
-
-def _time_key(ts: str) -> Column:
-    # Null times sort first and are peers of each other.
-    return F.coalesce(F.unix_micros(F.col(ts)), F.lit(_MIN_LONG))
-
-
-def rows_through_time(events: DataFrame, ts: str = "ts") -> DataFrame:
-    """Per row, how many rows of its session have a time at or before its own.
-
-    The running count is taken over distinct (session, time) pairs, whose
-    number is bounded by the clock resolution of the span, not by the row
-    count, so even a session holding most rows stays a small sorted group.
-    Returns the input columns plus ``_sk``, ``_sn``, ``_tk``, ``_n`` (rows at that
-    time) and ``_through`` (rows up to and including that time).
-    """
-    keyed = _null_safe_key(events).withColumn("_tk", _time_key(ts))
-    per_time = keyed.groupBy("_sk", "_sn", "_tk").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy("_sk", "_sn").orderBy("_tk").rowsBetween(Window.unboundedPreceding, 0)
-    per_time = per_time.withColumn("_through", F.sum("_n").over(running))
-    return keyed.join(per_time, ["_sk", "_sn", "_tk"])
-
-
 def sequence_positions(events: DataFrame, ts: str = "ts", order_col: str = "line_no") -> DataFrame:
     """Adds ``seq_pos``: the 0-based place of each row in its session's sequence.
 
-    Sequences order by time (null first), then by ``order_col``.
+    Sequences order by time (null first), then by ``order_col``; see
+    ``operators.ordered.positions_within`` for why this stays balanced when
+    one session holds most rows.
     """
-    through = rows_through_time(events, ts)
-    peers = Window.partitionBy("_sk", "_sn", "_tk").orderBy(order_col)
-    return through.withColumn("seq_pos", F.col("_through") - F.col("_n") + F.row_number().over(peers) - 1)
+    return positions_within(events, [SESSION], ts, [order_col]).withColumn("seq_pos", F.col("_pos"))
 
 
 def session_sentences(events: DataFrame, ts: str = "ts", order_col: str = "line_no",
@@ -202,8 +177,8 @@ def running_sequence_length(events: DataFrame, ts: str = "ts") -> DataFrame:
     grow with the square of the session length, so the prefix is given by
     its length. Returns the input columns plus ``seq_len``.
     """
-    through = rows_through_time(events, ts)
-    return through.withColumn("seq_len", F.col("_through").cast("long")).drop("_sk", "_sn", "_tk", "_n", "_through")
+    through = positions_within(events, [SESSION], ts, ["line_no"])
+    return through.withColumn("seq_len", F.col("_through").cast("long"))
 
 
 def embedding_vocabulary(events: DataFrame, min_count: int = 2) -> DataFrame:

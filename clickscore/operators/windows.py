@@ -20,12 +20,15 @@ from clickscore.functions.scoring import (
     intent_score,
     next_best_action,
 )
+from clickscore.operators.ordered import positions_within
 from clickscore.operators.sessions import cart_sum, energy_sum
 from clickscore.schemas import GOLD_FIELDS
 from clickscore.sources.models import Coefficients
 
 SESSION = "user_session"
 DEFAULT_WINDOW = "1 minute"
+# Largest number of (vec, weight) pairs one window_interactions row holds.
+INTERACTIONS_PER_ROW = 10_000
 
 
 def assign_window(events: DataFrame, ts: str = "timestamp", duration: str = DEFAULT_WINDOW) -> DataFrame:
@@ -50,19 +53,24 @@ def window_features(enriched: DataFrame, ts: str = "timestamp", duration: str =
     )
 
 
-def window_interactions(enriched: DataFrame, ts: str = "timestamp", duration: str = DEFAULT_WINDOW) -> DataFrame:
-    """(window, user_session, interactions): every event's (vec, weight) pair.
+def window_interactions(enriched: DataFrame, ts: str = "timestamp", duration: str = DEFAULT_WINDOW,
+                        order_cols: tuple[str, ...] = ("file_name", "line_no"),
+                        per_row: int = INTERACTIONS_PER_ROW) -> DataFrame:
+    """(window, user_session, part, interactions): every event's (vec, weight) pair.
 
-    The list is a multiset; it is sorted so that equal groups give equal rows.
+    A group's events, ordered by time and ``order_cols``, are cut into parts of
+    at most ``per_row`` pairs (part 0, 1, ...), so one very busy session cannot
+    put an unbounded list into a single row. Each list is a multiset, sorted
+    so that equal groups give equal rows.
     """
-    return (
-        enriched.where(F.col(ts).isNotNull())
-        .groupBy(F.window(ts, duration).alias("window"), SESSION)
-        .agg(
-            F.array_sort(
-                F.collect_list(F.struct(F.col("prod_vec").alias("vec"), action_weight("event_type").alias("weight")))
-            ).alias("interactions")
-        )
+    timed = enriched.where(F.col(ts).isNotNull()).withColumn("window", F.window(ts, duration))
+    order = [c for c in order_cols if c in timed.columns]
+    placed = positions_within(timed, ["window", SESSION], ts, order)
+    parts = placed.withColumn("part", (F.col("_pos") / F.lit(per_row)).cast("int"))
+    return parts.groupBy("window", SESSION, "part").agg(
+        F.array_sort(
+            F.collect_list(F.struct(F.col("prod_vec").alias("vec"), action_weight("event_type").alias("weight")))
+        ).alias("interactions")
     )
 
 

@@ -78,3 +78,18 @@ def test_score_quantiles_stay_within_one_percent_rank(spark, sf001):
         assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
     values = [got[q] for q in sorted(got)]
     assert values == sorted(values)
+
+
+def test_window_interactions_cut_a_busy_group_into_parts(spark):
+    from clickscore.operators.windows import window_interactions
+
+    # Seven events of one session in one minute, two of them in the same second.
+    rows = [("f", i, "s", "cart" if i % 2 else "view", f"2024-01-01 00:00:{10 + i // 2:02d}", [float(i)])
+            for i in range(7)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, user_session string, event_type string, "
+                                     "t string, prod_vec array<double>").withColumn("timestamp", F.to_timestamp("t"))
+    parts = {r["part"]: r["interactions"] for r in window_interactions(df, per_row=3).collect()}
+    assert sorted(parts) == [0, 1, 2]
+    assert [len(parts[p]) for p in (0, 1, 2)] == [3, 3, 1]
+    assert sorted(x["vec"][0] for p in parts.values() for x in p) == [float(i) for i in range(7)]
+    assert sorted(x["vec"][0] for x in parts[0]) == [0.0, 1.0, 2.0]

@@ -51,6 +51,7 @@ def test_window_energy_equals_folding_the_interactions(spark, sf001):
         )
 
     folded = keyed(landing.window_interactions(spark, sf001), fold_interactions().alias("folded"))
+    folded = folded.groupBy("ws", "k", "n").agg(F.sum("folded").alias("folded"))
     energy = keyed(landing.window_energy(spark, sf001), F.col("weighted_energy"))
     joined = folded.join(energy, ["ws", "k", "n"], "full_outer")
     assert joined.where(F.col("folded").isNull() | F.col("weighted_energy").isNull()).count() == 0
