@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickscore.schemas import COEFFICIENT_SCHEMA
 from clickscore.sources.files import make_dirs, path_exists, rename
-from clickscore.sources.vectors import vectors_location
+from clickscore.sources.vectors import save_vectors, vectors_location
 
 COEFFICIENTS = ("energy_w", "cart_price_w", "intercept")
 
@@ -129,8 +129,6 @@ def publish_version(spark: SparkSession, vectors: DataFrame, coeffs_row: DataFra
     if vectors.limit(1).count() == 0:
         raise ModelNotReady("the source version has no vectors; nothing published")
     staging_store = f"{store_dir.rstrip('/')}/_staging-{new_version}-{spark.sparkContext.applicationId}"
-    from clickscore.sources.vectors import save_vectors
-
     save_vectors(vectors, staging_store, new_version)
     save_coefficients(coeffs_row, staging_store, new_version)
     make_dirs(spark, store_dir)
