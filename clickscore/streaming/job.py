@@ -62,11 +62,13 @@ def _lookups(model: ScoringModel) -> tuple[DataFrame, DataFrame]:
 
 def run_scoring_job(spark: SparkSession, landing_dir: str, lakehouse_root: str, model: ScoringModel,
                     window: str = DEFAULT_WINDOW, watermark: str = DEFAULT_WATERMARK,
-                    max_files_per_trigger: int | None = None, with_silver: bool = True) -> Lakehouse:
+                    max_files_per_trigger: int | None = None, with_silver: bool = True,
+                    state_partitions: int | None = None) -> Lakehouse:
     """Process every file landed so far through Bronze, Silver and Gold, then stop.
 
     With ``max_files_per_trigger=1`` each landing file becomes its own
     micro-batch in every layer; without it, all new files form one batch.
+    ``state_partitions`` sets Gold's state partitions at its first start.
     """
     lake = Lakehouse(lakehouse_root.rstrip("/"))
     silver_side, gold_side = _lookups(model)
@@ -78,7 +80,8 @@ def run_scoring_job(spark: SparkSession, landing_dir: str, lakehouse_root: str,
     if with_silver:
         queries.append(start_silver(spark, lake, silver_side, "available_now", watermark, max_files_per_trigger))
     queries.append(
-        start_gold(spark, lake, gold_side, model.coefficients, "available_now", window, watermark, max_files_per_trigger)
+        start_gold(spark, lake, gold_side, model.coefficients, "available_now", window, watermark,
+                   max_files_per_trigger, state_partitions)
     )
     for q in queries:
         q.awaitTermination()
@@ -89,14 +92,16 @@ def run_scoring_job(spark: SparkSession, landing_dir: str, lakehouse_root: str,
 def start_scoring_job(spark: SparkSession, landing_dir: str, lakehouse_root: str, model: ScoringModel,
                       trigger: str = "2 seconds", window: str = DEFAULT_WINDOW,
                       watermark: str = DEFAULT_WATERMARK,
-                      max_files_per_trigger: int = LIVE_MAX_FILES_PER_TRIGGER) -> list[StreamingQuery]:
+                      max_files_per_trigger: int = LIVE_MAX_FILES_PER_TRIGGER,
+                      state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start the three layers continuously; returns the running queries (Bronze first)."""
     lake = Lakehouse(lakehouse_root.rstrip("/"))
     silver_side, gold_side = _lookups(model)
     bronze = start_bronze(spark, landing_dir, lake, trigger, max_files_per_trigger)
     wait_for_commit_log(spark, lake.bronze)
     silver = start_silver(spark, lake, silver_side, trigger, watermark)
-    gold = start_gold(spark, lake, gold_side, model.coefficients, trigger, window, watermark)
+    gold = start_gold(spark, lake, gold_side, model.coefficients, trigger, window, watermark,
+                      state_partitions=state_partitions)
     return [bronze, silver, gold]
 
 

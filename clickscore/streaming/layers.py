@@ -38,6 +38,25 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
+def start_with_state_partitions(spark: SparkSession, start, state_partitions: int | None):
+    """Run ``start()`` with ``state_partitions`` as the shuffle width of a new stateful query.
+
+    A stateful query fixes its number of state partitions at its first start
+    and keeps it in the checkpoint, so the value is chosen for the stream's
+    lifetime instead of inherited from the session's batch setting. Restarts
+    use the checkpointed value whatever is passed here.
+    """
+    if not state_partitions:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_bronze(spark: SparkSession, landing_dir: str, lake: Lakehouse, trigger: str | None = "available_now",
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every landing line to Bronze under the fixed five-field schema.
@@ -129,7 +148,8 @@ class GoldBatchWriter:
 
 def start_gold(spark: SparkSession, lake: Lakehouse, norm_lookup: DataFrame, coeffs: Coefficients,
                trigger: str | None = "available_now", window: str = DEFAULT_WINDOW,
-               watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int | None = None) -> StreamingQuery:
+               watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int | None = None,
+               state_partitions: int | None = None) -> StreamingQuery:
     """Stream Bronze into the Gold change log, one partition per micro-batch."""
     scored = gold_stream(read_bronze_stream(spark, lake, max_files_per_trigger), norm_lookup, coeffs, window, watermark)
     writer = (
@@ -137,4 +157,4 @@ def start_gold(spark: SparkSession, lake: Lakehouse, norm_lookup: DataFrame, coe
         .foreachBatch(GoldBatchWriter(lake.gold))
         .option("checkpointLocation", lake.checkpoint("gold"))
     )
-    return with_trigger(writer, trigger).start()
+    return start_with_state_partitions(spark, with_trigger(writer, trigger).start, state_partitions)

@@ -16,7 +16,13 @@ from clickscore.operators.sessions import cart_sum, energy_sum
 from clickscore.operators.windows import add_scores, gold_rows
 from clickscore.sources.lakehouse import Lakehouse
 from clickscore.sources.models import Coefficients
-from clickscore.streaming.layers import DEFAULT_WATERMARK, enrich_stream, read_bronze_stream, with_trigger
+from clickscore.streaming.layers import (
+    DEFAULT_WATERMARK,
+    enrich_stream,
+    read_bronze_stream,
+    start_with_state_partitions,
+    with_trigger,
+)
 
 DEFAULT_GAP = "30 minutes"
 
@@ -42,10 +48,12 @@ def session_score_stream(raw: DataFrame, norm_lookup: DataFrame, coeffs: Coeffic
 
 def start_session_scores(spark: SparkSession, lake: Lakehouse, norm_lookup: DataFrame, coeffs: Coefficients,
                          trigger: str | None = "available_now", gap: str = DEFAULT_GAP,
-                         watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Append closed, scored activity windows from Bronze to ``<lake>/gold_sessions``."""
     scored = session_score_stream(read_bronze_stream(spark, lake, max_files_per_trigger), norm_lookup, coeffs, gap, watermark)
     writer = scored.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", lake.checkpoint("gold_sessions")
     )
-    return with_trigger(writer, trigger).start(f"{lake.root}/gold_sessions")
+    path = f"{lake.root}/gold_sessions"
+    return start_with_state_partitions(spark, lambda: with_trigger(writer, trigger).start(path), state_partitions)
