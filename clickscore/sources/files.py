@@ -44,3 +44,25 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def latest_revision(spark: SparkSession, root: str) -> str | None:
+    """The newest complete ``rev=NNNNNN`` folder under ``root`` (one with ``_SUCCESS``), or None."""
+    revisions = sorted(
+        (int(n[4:]), n) for n in list_names(spark, root) if n.startswith("rev=") and n[4:].isdigit()
+    )
+    for _, name in reversed(revisions):
+        if path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            return f"{root}/{name}"
+    return None
+
+
+def next_revision(spark: SparkSession, root: str) -> str:
+    """A new ``rev=NNNNNN`` folder path under ``root``, after every existing one.
+
+    Saving to a new revision instead of overwriting means nothing is ever
+    deleted: readers take the latest complete revision, and earlier ones stay
+    until an operator removes them.
+    """
+    numbers = [int(n[4:]) for n in list_names(spark, root) if n.startswith("rev=") and n[4:].isdigit()]
+    return f"{root}/rev={max(numbers, default=0) + 1:06d}"

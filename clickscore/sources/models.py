@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscore.schemas import COEFFICIENT_SCHEMA
-from clickscore.sources.files import make_dirs, path_exists, rename
-from clickscore.sources.vectors import save_vectors, vectors_location
+from clickscore.sources.files import latest_revision, make_dirs, next_revision, path_exists, rename
+from clickscore.sources.vectors import load_vectors, save_vectors
 
 COEFFICIENTS = ("energy_w", "cart_price_w", "intercept")
 
@@ -94,21 +94,26 @@ def coefficients_location(store_dir: str, version: str) -> str:
 def save_coefficients(coeffs_row: DataFrame, store_dir: str, version: str) -> str:
     """Write one version's coefficients by name as a one-row JSON table.
 
-    Replaces whatever coefficients that version held before. Doubles round-trip
-    bit for bit through the JSON text.
+    The row goes to a new revision, which replaces the version's earlier
+    coefficients for every reader; nothing is deleted. Doubles round-trip bit
+    for bit through the JSON text.
     """
-    path = coefficients_location(store_dir, version)
+    path = next_revision(coeffs_row.sparkSession, coefficients_location(store_dir, version))
     (
         coeffs_row.select(F.lit(version).alias("version"), *[F.col(c).cast("double") for c in COEFFICIENTS])
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .json(path)
     )
     return path
 
 
 def read_coefficients(spark: SparkSession, store_dir: str, version: str) -> DataFrame:
-    return spark.read.schema(COEFFICIENT_SCHEMA).json(coefficients_location(store_dir, version))
+    """A version's stored coefficients: its latest complete revision."""
+    path = latest_revision(spark, coefficients_location(store_dir, version))
+    if path is None:
+        raise ModelNotReady(f"no stored coefficients for version {version!r} under {store_dir}")
+    return spark.read.schema(COEFFICIENT_SCHEMA).json(path)
 
 
 def publish_version(spark: SparkSession, vectors: DataFrame, coeffs_row: DataFrame, store_dir: str,
@@ -143,7 +148,7 @@ def published_version(spark: SparkSession, store_dir: str, version: str) -> Data
     if len(coeffs) != 1:
         raise ModelNotReady(f"version {version!r} has {len(coeffs)} coefficient rows")
     c = coeffs[0]
-    vectors = spark.read.parquet(vectors_location(store_dir, version))
+    vectors = load_vectors(spark, store_dir, version)
     return vectors.select(
         F.lit(version).alias("version"),
         "word",

@@ -2,7 +2,8 @@
 
 A published vector table has ``word``, ``version`` and ``vector``. Rows equal
 in (version, word) are copies, so loading keeps one of them. A version saved
-by this library lives at its own location ``<store>/<version>/vectors``.
+by this library lives at its own location ``<store>/<version>/vectors``; each
+save adds a revision there and readers see the latest complete one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscore.functions.vectors import l1_norm, vector_as_array
+from clickscore.sources.files import latest_revision, next_revision
 
 
 def _as_double_array(df: DataFrame, col: str) -> "F.Column":
@@ -45,20 +47,24 @@ def vectors_location(store_dir: str, version: str) -> str:
 
 
 def save_vectors(vectors: DataFrame, store_dir: str, version: str) -> str:
-    """Replace the contents of a version's vector location with ``vectors``.
+    """Make ``vectors`` the contents of a version's vector location.
 
     ``vectors`` holds (word, vector) with vector as array<double> or an MLlib
-    vector. Any earlier rows at that location, for any word, are removed.
+    vector. The rows go to a new revision, so readers see exactly these rows
+    and none of the earlier ones, for any word; nothing is deleted.
     """
-    path = vectors_location(store_dir, version)
+    path = next_revision(vectors.sparkSession, vectors_location(store_dir, version))
     (
         vectors.select(F.col("word").cast("string"), _as_double_array(vectors, "vector").alias("vector"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )
     return path
 
 
 def load_vectors(spark: SparkSession, store_dir: str, version: str) -> DataFrame:
-    """A saved version's vectors as (word, vector)."""
-    return spark.read.parquet(vectors_location(store_dir, version))
+    """A saved version's vectors as (word, vector): its latest complete revision."""
+    path = latest_revision(spark, vectors_location(store_dir, version))
+    if path is None:
+        raise FileNotFoundError(f"no saved vectors for version {version!r} under {store_dir}")
+    return spark.read.parquet(path)
