@@ -93,3 +93,23 @@ def test_window_interactions_cut_a_busy_group_into_parts(spark):
     assert [len(parts[p]) for p in (0, 1, 2)] == [3, 3, 1]
     assert sorted(x["vec"][0] for p in parts.values() for x in p) == [float(i) for i in range(7)]
     assert sorted(x["vec"][0] for x in parts[0]) == [0.0, 1.0, 2.0]
+
+
+def test_heavy_queries_never_gather_rows_into_one_partition(spark, sf001):
+    from clickscore.plans.catalog import JOBS
+
+    heavy = ["batch_intent_scoring", "daily_intent_scoring", "training_set", "strict_prepurchase_features",
+             "session_sequences", "running_sequence", "window_interactions", "session_window_scoring",
+             "landing_type_drift", "bucket_conversion"]
+    for name in heavy:
+        df = JOBS[name](spark, sf001)
+        df.write.format("noop").mode("overwrite").save()
+        plan = plan_text(df)
+        assert "SinglePartition" not in plan, name
+        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan, name
+    # Whole-table counts reduce to one partial row per task before the single final step.
+    for name in ["dropped_event_accounting", "watermark_coverage"]:
+        df = JOBS[name](spark, sf001)
+        df.write.format("noop").mode("overwrite").save()
+        plan = plan_text(df)
+        assert "partial_count" in plan and plan.index("partial_count") > plan.index("SinglePartition"), name
