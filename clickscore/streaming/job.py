@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickscore.operators.enrich import NORM_LOOKUP_MAX_ROWS, VECTOR_LOOKUP_MAX_ROWS, bounded_broadcast
 from clickscore.operators.windows import DEFAULT_WINDOW
 from clickscore.sources.lakehouse import Lakehouse
-from clickscore.sources.models import Coefficients, effective_coefficients
-from clickscore.sources.vectors import energy_lookup, version_vectors
+from clickscore.sources.models import Coefficients, effective_coefficients, read_coefficients
+from clickscore.sources.vectors import energy_lookup, load_vectors, version_vectors
 from clickscore.streaming.layers import (
     DEFAULT_WATERMARK,
     start_bronze,
@@ -43,6 +44,13 @@ class ScoringModel:
         coefficients = effective_coefficients(coeffs, version, profile)
         return cls(version_vectors(vectors, version), coefficients)
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, store_dir: str, version: str, profile: str = "trained") -> "ScoringModel":
+        """Loads a version published to a model store (vectors and coefficients together)."""
+        coeffs = read_coefficients(spark, store_dir, version)
+        vectors = load_vectors(spark, store_dir, version).withColumn("version", F.lit(version))
+        return cls.from_tables(vectors, coeffs, version, profile)
+
 
 # A live job bounds each micro-batch so a backlog of landed files is worked
 # off in steps instead of one oversized batch.
