@@ -156,3 +156,25 @@ def test_session_windows_are_emitted_once_closed(spark, model):
                                   model.coefficients)
     closed = batch.where("user_session <> 'z'")
     assert closed.exceptAll(streamed.select(*closed.columns)).count() == 0
+
+
+def test_split_input_without_late_rows_equals_batch(spark):
+    from clickscore.operators.reports import latest_versions
+    from clickscore.plans import batch
+    from tests.fixtures import GOLDEN_EVENTS
+
+    tables = write_tables(spark)
+    model = ScoringModel.from_tables(
+        spark.read.parquet(f"{tables}/product_vectors.parquet"), spark.read.parquet(f"{tables}/model_coeffs.parquet")
+    )
+    landing = tempfile.mkdtemp(prefix="landing-")
+    lines = [body(*e) for e in GOLDEN_EVENTS]
+    for k, chunk in enumerate((lines[:4], lines[4:9], lines[9:])):
+        write_landing_file(landing, f"f{k}.json", chunk, 1_700_000_000 + 10 * k)
+    lake = run_scoring_job(spark, landing, tempfile.mkdtemp(prefix="lake-"), model, max_files_per_trigger=1)
+    log = read_gold(spark, lake.gold, with_batch_id=True)
+    assert log.select("batch_id").distinct().count() == 3
+    latest = latest_versions(log).drop("batch_id")
+    expected = batch.batch_intent_scoring(spark, tables)
+    assert latest.exceptAll(expected.select(*latest.columns)).count() == 0
+    assert expected.select(*latest.columns).exceptAll(latest).count() == 0
