@@ -113,3 +113,27 @@ def test_heavy_queries_never_gather_rows_into_one_partition(spark, sf001):
         df.write.format("noop").mode("overwrite").save()
         plan = plan_text(df)
         assert "partial_count" in plan and plan.index("partial_count") > plan.index("SinglePartition"), name
+
+
+def test_one_session_with_a_third_of_all_rows(spark, sf001):
+    import tempfile
+
+    from clickscore.plans import sql
+    from clickscore.plans.catalog import JOBS
+    from tests.compare import assert_same_rows
+
+    # Every third history row is moved to one made-up hot session key.
+    root = tempfile.mkdtemp(prefix="skewed-")
+    history = spark.read.parquet(f"{sf001}/event_history.parquet")
+    skewed = history.withColumn(
+        "user_session",
+        F.when(F.col("line_no") % 3 == 0, F.lit("hot-session")).otherwise(F.col("user_session")),
+    )
+    skewed.repartition(4).write.parquet(f"{root}/event_history.parquet")
+    for name in ("landing_lines", "product_vectors", "model_coeffs"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    share = skewed.where("user_session = 'hot-session'").count() / skewed.count()
+    assert share > 0.33
+    for name in ("training_set", "strict_prepurchase_features", "session_labels", "session_sequences",
+                 "running_sequence", "batch_intent_scoring", "embedding_vocabulary"):
+        assert_same_rows(JOBS[name](spark, root), root, sql.load(name))
