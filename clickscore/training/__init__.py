@@ -1,6 +1,6 @@
 """Product embeddings and the intent model, trained with MLlib."""
 
 from clickscore.training.embeddings import train_product_vectors
-from clickscore.training.intent_model import binary_auc, fit_intent_model, training_counts
+from clickscore.training.intent_model import binary_auc, fit_intent_model, grouped_auc, training_counts
 
-__all__ = ["binary_auc", "fit_intent_model", "train_product_vectors", "training_counts"]
+__all__ = ["binary_auc", "fit_intent_model", "grouped_auc", "train_product_vectors", "training_counts"]
