@@ -3,7 +3,8 @@
 Lines are normalised (lower case, letters only) and compared by a 63-bit SimHash
 of their words. Lines whose hashes differ in at most ``MAX_BITS`` bits agree on
 at least two of five blocks of the hash, so only lines sharing a pair of blocks
-are compared. Candidates must also pass a check of their edit similarity. Of
+are compared. Candidates must also pass a check of their edit similarity, the share
+of words that stay when one line is turned into the other. Of
 each connected group of lines, exact repeats included, the first occurrence in
 the corpus stays and the others are removed.
 
@@ -33,24 +34,35 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\P{L}+", " "))
 
 
-def _majority(hashes: Column, planes: int = 31) -> Column:
-    """A long whose bits are set where more than half of up to 2**(planes-1) hashes have them set.
+_LANES = 9
+_CHUNK = 511
+_ONES = sum(1 << _LANES * j for j in range(7))
+
+
+def _lane(h: Column, i: Column) -> Column:
+    """Bits i, i+9, ..., i+54 of a hash, each at the foot of its 9-bit counter."""
+    return F.call_function("shiftrightunsigned", h, i).bitwiseAND(_ONES)
 
-    64 counters are kept side by side: plane p holds bit p of each counter, and
-    adding a hash is a chain of XORs and ANDs. The counters start so far up that
-    passing half the number of hashes sets the top plane.
-    """
-    start = F.lit((1 << planes - 1) - 1).cast("long") - F.floor(F.size(hashes) / 2)
-    first = F.struct(*((-F.shiftright(start, p).bitwiseAND(1)).alias(f"p{p}") for p in range(planes)))
 
-    def add(acc: Column, h: Column) -> Column:
-        fields, carry = [], h
-        for p in range(planes):
-            fields.append(acc[f"p{p}"].bitwiseXOR(carry).alias(f"p{p}"))
-            carry = acc[f"p{p}"].bitwiseAND(carry)
-        return F.struct(*fields)
+def _long_line_simhash(hashes: Column) -> Column:
+    """SimHash of a line of any length: counters per chunk of 511 words, added up bit by bit."""
+    last = F.floor((F.size(hashes) - 1) / _CHUNK).cast("int")
+    chunks = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(hashes, k * _CHUNK + 1, F.lit(_CHUNK)))
+    counters = F.transform(chunks, lambda chunk: F.aggregate(
+        chunk, F.array_repeat(F.lit(0).cast("long"), _LANES), lambda acc, h: F.transform(acc, lambda s, i: s + _lane(h, i))
+    ))
 
-    return F.aggregate(hashes, first, add, lambda acc: acc[f"p{planes - 1}"])
+    def ones(parts: Column, bit: Column) -> Column:
+        place = (F.floor(bit / _LANES) * _LANES).cast("int")
+        return F.aggregate(parts, F.lit(0).cast("long"), lambda n, part: n + F.call_function(
+            "shiftrightunsigned", F.get(part, bit % _LANES), place).bitwiseAND(_CHUNK))
+
+    over = lambda parts, bit: F.when(2 * ones(parts, bit) > F.size(hashes), 1).otherwise(0).cast("long")
+    bits = lambda parts: F.aggregate(
+        F.sequence(F.lit(0), F.lit(62)), F.lit(0).cast("long"),
+        lambda sim, bit: sim.bitwiseOR(F.call_function("shiftleft", over(parts, bit), bit)),
+    )
+    return F.get(F.transform(F.array(counters), bits), 0)
 
 
 def with_simhash(lines: DataFrame) -> DataFrame:
@@ -59,24 +71,25 @@ def with_simhash(lines: DataFrame) -> DataFrame:
     The other columns must tell the lines apart. Words are summed as rows: each
     of nine sums holds seven 9-bit counters, enough for 511 words. Adding
     255 - n/2 to a counter sets its top bit if over half the words have the bit.
-    The few longer lines are counted within their row.
+    The few longer lines are counted within their row. Lines without hashes are left out.
     """
     keys = [c for c in lines.columns if c != "hashes"]
-    ones = sum(1 << 9 * j for j in range(7))
-    is_long = F.size("hashes") > 511
+    is_long = F.size("hashes") > _CHUNK
     words = lines.select(
-        *keys, F.least(F.size("hashes"), F.lit(511)).alias("n"), F.when(is_long, _majority(F.col("hashes"))).alias("long_sim"),
+        *keys, F.least(F.size("hashes"), F.lit(_CHUNK)).alias("n"), F.when(is_long, _long_line_simhash(F.col("hashes"))).alias("long_sim"),
         F.when(is_long, F.array(F.lit(0).cast("long"))).otherwise(F.col("hashes")).alias("hashes"),
-    ).select(*keys, "n", "long_sim", F.explode("hashes").alias("h"))
+    )
+    # An inner explode would add a filter on the hashes that works them out several times over.
+    words = words.select(*keys, "n", "long_sim", F.explode_outer("hashes").alias("h")).where("h IS NOT NULL")
     sums = words.groupBy(*keys, "n", "long_sim").agg(
-        *(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(ones)).alias(f"s{i}") for i in range(9))
+        *(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(_ONES)).alias(f"s{i}") for i in range(_LANES))
     )
-    lift = (255 - F.floor(F.col("n") / 2)) * ones
+    lift = (255 - F.floor(F.col("n") / 2)) * _ONES
     sim = F.lit(0).cast("long")
-    for i in range(9):
-        over = F.shiftrightunsigned(F.col(f"s{i}") + lift, 8).bitwiseAND(ones)
+    for i in range(_LANES):
+        over = F.shiftrightunsigned(F.col(f"s{i}") + lift, 8).bitwiseAND(_ONES)
         sim = sim.bitwiseOR(F.shiftleft(over, i))
-    return sums.select(*keys, F.coalesce("long_sim", sim).bitwiseAND((1 << 63) - 1).alias("sim"))
+    return sums.select(*keys, F.coalesce("long_sim", sim).alias("sim"))
 
 
 def _near_hashes(sims: DataFrame) -> DataFrame:
@@ -99,14 +112,24 @@ def _lines_with(rows: DataFrame, text_col: str) -> DataFrame:
     return with_simhash(
         rows.select("row", "id", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
         .select("row", "id", "pos", normalised(F.col("line")).alias("line"))
+        .select("row", "id", "pos", content_key("line").alias("line"), F.split("line", " ").alias("words"))
         .select(
-            "row", "id", "pos", content_key("line").alias("line"),
-            F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("hashes"),
+            "row", "id", "pos", "line",
+            F.when(F.size("words") >= MIN_WORDS, F.transform("words", lambda w: F.xxhash64(w))).alias("hashes"),
         )
-        .where(F.size("hashes") >= MIN_WORDS)
     )
 
 
+def spelled(words: Column) -> Column:
+    """A line's words as one character each, so that an edit is a changed word.
+
+    The characters come from a hash to 20,000 signs: once in that many pairs two
+    different words look equal.
+    """
+    sign = lambda w: F.lpad(F.hex(F.lit(0x4E00) + F.pmod(F.xxhash64(w), F.lit(20_000))), 4, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, sign), "")), "UTF-16BE")
+
+
 def _same_line_links(lines: DataFrame, rows: DataFrame, text_col: str, min_similarity: float) -> DataFrame:
     """(u, v): keys of different lines that are near by SimHash and by edit similarity."""
     distinct = lines.groupBy("line", "sim").agg(F.min(F.struct("row", "pos")).alias("at")).checkpoint()
@@ -117,12 +140,14 @@ def _same_line_links(lines: DataFrame, rows: DataFrame, text_col: str, min_simil
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("sim")).distinct()
     found = distinct.join(wanted, "sim", "left_semi").select("sim", "line", "at.row", "at.pos")
     text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
-    spelled = (
-        found.join(rows.select("row", text.alias("text")), "row").select("sim", "line", normalised(F.get(F.split("text", "\n"), F.col("pos"))).alias("text"))
+    written = (
+        found.join(rows.select("row", text.alias("text")), "row")
+        .select("sim", "line", F.split(normalised(F.get(F.split("text", "\n"), F.col("pos"))), " ").alias("words"))
+        .select("sim", "line", spelled(F.col("words")).alias("text"))
         .dropDuplicates(["line"]).checkpoint()
     )
-    left = spelled.select(F.col("sim").alias("u"), F.col("line").alias("left"), F.col("text").alias("left_text"))
-    right = spelled.select(F.col("sim").alias("v"), F.col("line").alias("right"), F.col("text").alias("right_text"))
+    left = written.select(F.col("sim").alias("u"), F.col("line").alias("left"), F.col("text").alias("left_text"))
+    right = written.select(F.col("sim").alias("v"), F.col("line").alias("right"), F.col("text").alias("right_text"))
     longest = F.greatest(F.length("left_text"), F.length("right_text"))
     allowed = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
     edits = F.call_function("levenshtein", F.col("left_text"), F.col("right_text"), allowed)

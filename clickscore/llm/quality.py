@@ -61,13 +61,15 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("windows", F.when(F.col("n_words") >= REPEAT_WINDOW, windows))
         .withColumn("places", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), places))
-        .select(
-            "doc", "n_words",
+        .select("doc", F.struct(
+            "n_words",
             F.length(F.translate("text", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
             _count_of(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             F.coalesce(F.when(F.col("places").isNotNull(), covered), F.lit(0)).cast("long").alias("n_repeat_words"),
-        )
+        ).alias("metrics"))
+        # Filters on the metrics stop at this step; moved below it, they would measure each text again.
+        .select("doc", F.inline(F.array("metrics")))
         .withColumn(
             "base_failed",
             (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),

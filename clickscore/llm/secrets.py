@@ -99,7 +99,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
     found = scanned(docs, text_col).withColumn("all", F.concat("base", "extra"))
     owned = found.where(F.size("all") > 0).select(
         F.col("doc").getField(repository_col).alias("repository"), F.col("doc").getField(owner_col).alias("owner"),
-        F.explode(F.array_distinct(F.transform("all", _secret))).alias("secret"),
+        F.explode_outer(F.array_distinct(F.transform("all", _secret))).alias("secret"),
     )
     per_text = (
         found.where(F.size("all") > 0).select(content_key("text").alias("key"), F.transform("all", _secret).alias("secrets"))
