@@ -20,7 +20,7 @@ class PieceLattice:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], first_byte_id: int, byte_log_prob: float):
         self.pieces, self.first_byte, self.byte_log_prob = pieces, first_byte_id, byte_log_prob
-        self.longest = max(map(len, pieces), default=1)
+        self.endings = {p[i:] for p in pieces for i in range(len(p))}
         self._fresh()
 
     def _fresh(self) -> None:
@@ -30,8 +30,11 @@ class PieceLattice:
     def _node(self, text: str):
         nodes, pieces, size = self.nodes, self.pieces, len(text)
         logs, steps = [], []
-        for n in range(1, min(self.longest, size) + 1):
-            piece = pieces.get(text[size - n :])
+        for n in range(1, size + 1):
+            ending = text[size - n :]
+            if ending not in self.endings:
+                break  # nor does any piece end with a longer one
+            piece = pieces.get(ending)
             if piece:
                 logs.append(nodes[text[: size - n]][0] + piece[1])
                 steps.append((n, (piece[0],)))
