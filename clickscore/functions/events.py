@@ -15,6 +15,8 @@ _EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
 # instant does not depend on the session time zone.
 _ZONED_PATTERN = "yyyy-MM-dd HH:mm:ss z"
 
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 CART = "cart"
 PURCHASE = "purchase"
 
@@ -34,13 +36,15 @@ def parse_event_time(col) -> Column:
 
 
 def clean_price(col) -> Column:
-    """Price text as a 32-bit float; null, unparsable text and NaN give 0.0.
+    """Price text as a 32-bit float; anything but a decimal number gives 0.0.
 
-    Surrounding white space is ignored and negative prices are kept.
+    Surrounding white space is ignored and negative prices are kept. Null,
+    'NaN', 'Infinity', '12d' and numbers too large for the type count as 0.0.
     """
-    f = _c(col).try_cast("float")
+    c = _c(col)
+    f = F.when(c.cast("string").rlike(_DECIMAL), c.try_cast("float"))
     zero = F.lit(0.0).cast("float")
-    return F.coalesce(F.nanvl(f, zero), zero)
+    return F.when(F.abs(f) < float("inf"), f).otherwise(zero)
 
 
 def is_cart(event_type="event_type") -> Column:

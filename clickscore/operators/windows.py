@@ -8,7 +8,7 @@ it holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.functions.events import action_weight
@@ -108,6 +108,17 @@ def score_windows(enriched: DataFrame, coeffs: Coefficients, ts: str = "timestam
     return gold_rows(add_scores(window_features(enriched, ts, duration), coeffs, high, medium))
 
 
+def shortened(gap: str) -> str:
+    """A microsecond less than ``gap``: session windows merge events exactly a gap apart, which should part."""
+    return f"{gap} -1 microseconds"
+
+
+def closed_window() -> Column:
+    """The session window, ending a full gap after its last event."""
+    end = F.col("window.end") + F.expr("INTERVAL '0.000001' SECOND")
+    return F.struct(F.col("window.start").alias("start"), end.alias("end")).alias("window")
+
+
 def score_session_windows(enriched: DataFrame, coeffs: Coefficients, ts: str = "timestamp",
                           gap: str = "30 minutes", high: float = DEFAULT_HIGH,
                           medium: float = DEFAULT_MEDIUM) -> DataFrame:
@@ -127,13 +138,13 @@ def score_session_windows(enriched: DataFrame, coeffs: Coefficients, ts: str = "
             energy_sum().alias("_energy"),
         )
     )
-    features = points.groupBy(F.session_window("_at", gap).alias("window"), SESSION).agg(
+    features = points.groupBy(F.session_window("_at", shortened(gap)).alias("window"), SESSION).agg(
         F.sum("_cart").alias("cart_value"),
         F.sum("_depth").alias("depth"),
         F.sum("_energy").alias("weighted_energy"),
     )
     features = features.select(
-        F.struct(F.col("window.start").alias("start"), F.col("window.end").alias("end")).alias("window"),
+        closed_window(),
         SESSION,
         "cart_value",
         "depth",

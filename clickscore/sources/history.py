@@ -10,25 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.schemas import HISTORY_FIELDS, HISTORY_TEXT_SCHEMA, RAW_EVENT_FIELDS
+from clickscore.schemas import HISTORY_FIELDS, RAW_EVENT_FIELDS
 
 
 def read_history_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
-    """Read a CSV export with a header; all nine fields are strings.
+    """Read a CSV export by its header, in whatever order; all nine fields are strings.
+
+    Files read together must share one header. A missing column is an error.
 
     White space inside fields is kept. With the default ``null_value`` an empty
     field reads as null; an export that marks nulls (for example ``\\N``)
     keeps empty strings apart from nulls when read with that marker.
     """
-    return (
+    found = (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
         .option("nullValue", null_value)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .schema(HISTORY_TEXT_SCHEMA)
         .csv(path)
     )
+    missing = [name for name in HISTORY_FIELDS if name not in found.columns]
+    if missing:
+        raise ValueError(f"the export at {path} lacks the columns {', '.join(missing)}")
+    return found.select(*HISTORY_FIELDS)
 
 
 def history_text(history: DataFrame, order_col: str | None = "line_no") -> DataFrame:

@@ -3,16 +3,18 @@
 All three are Parquet folders addressed by path. Bronze and Silver are
 written by Structured Streaming file sinks, so readers follow the sinks'
 commit logs and never see a partial micro-batch. Gold is a change log
-partitioned by ``batch_id``: every micro-batch replaces its own partition, so
-a retried batch cannot duplicate rows.
+partitioned by ``batch_id`` and revision: a retried batch adds a revision that
+readers take in place of the earlier one, so it cannot duplicate rows.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscore.schemas import GOLD_LOG_SCHEMA, GOLD_SCHEMA
@@ -59,6 +61,13 @@ class GoldMissing(RuntimeError):
     """No Gold table exists at the given location."""
 
 
+def _replaced_revisions(files: list[str]) -> list[tuple[int, int]]:
+    """(batch_id, rev) of batches that a later revision replaced; only batches re-run after a failure have any."""
+    found = {tuple(map(int, m.groups())) for f in files if (m := re.search(r"/batch_id=(\d+)/rev=(\d+)/", f))}
+    latest = dict(sorted(found))
+    return sorted((b, r) for b, r in found if r < latest[b])
+
+
 def read_gold(spark: SparkSession, gold_dir: str, with_batch_id: bool = False, on_missing: str = "empty") -> DataFrame:
     """Read every stored Gold row, keeping every version of a window's score.
 
@@ -72,5 +81,7 @@ def read_gold(spark: SparkSession, gold_dir: str, with_batch_id: bool = False, o
             raise GoldMissing(message)
         log.warning(message)
         return spark.createDataFrame([], schema)
-    gold = spark.read.schema(GOLD_LOG_SCHEMA).parquet(gold_dir)
+    gold = spark.read.schema(T.StructType([*GOLD_LOG_SCHEMA.fields, T.StructField("rev", T.IntegerType())])).parquet(gold_dir)
+    for batch_id, rev in _replaced_revisions(gold.inputFiles()):
+        gold = gold.where((F.col("batch_id") != batch_id) | (F.col("rev") != rev))
     return gold.select(*schema.fieldNames())

@@ -17,7 +17,10 @@ from clickscore.schemas import HISTORY_FIELDS, RAW_EVENT_FIELDS, RAW_EVENT_SCHEM
 
 CORRUPT_COL = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(list(RAW_EVENT_SCHEMA.fields) + [T.StructField(CORRUPT_COL, T.StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 # Raw-text patterns for writer type drift. A key must follow '{' or ',' so a
 # quoted name inside another string value (where quotes are escaped) is not
@@ -55,12 +58,14 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
     """Stream new JSON Lines files of the landing folder under the fixed schema.
 
     Files are taken oldest first by modification time; ``max_files_per_trigger``
-    bounds a micro-batch.
+    bounds a micro-batch. Files copied in with an old date are read too: their
+    age has no limit, at the cost of remembering every file name. Each line is
+    one row, blank and broken ones included, parsed like a table of lines.
     """
-    reader = spark.readStream.schema(RAW_EVENT_SCHEMA).option("mode", "PERMISSIVE")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.json(landing_dir)
+    return parse_landing_lines(reader.text(landing_dir), body="value", keep=())
 
 
 def export_landing_files(events: DataFrame, out_dir: str, rows_per_file: int = 1000,

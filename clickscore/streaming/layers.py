@@ -17,7 +17,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clickscore.functions.events import clean_price, parse_event_time
 from clickscore.operators.windows import DEFAULT_WINDOW, add_scores, gold_rows, window_features
 from clickscore.schemas import RAW_EVENT_FIELDS, RAW_EVENT_SCHEMA
-from clickscore.sources.files import make_dirs, path_exists, rename
+from clickscore.sources.files import make_dirs, next_revision, path_exists, rename
 from clickscore.sources.lakehouse import Lakehouse, bootstrap_table
 from clickscore.sources.landing import read_landing_stream
 from clickscore.sources.models import Coefficients
@@ -130,14 +129,14 @@ def gold_stream(raw: DataFrame, norm_lookup: DataFrame, coeffs: Coefficients, wi
 
 
 class GoldBatchWriter:
-    """foreachBatch sink: each micro-batch becomes its own ``batch_id`` partition, once.
+    """foreachBatch sink: each micro-batch becomes a revision of its ``batch_id`` partition.
 
     A batch is written to a hidden staging folder and moved into
-    ``batch_id=N`` with one rename, so readers never see part of a batch. A
-    batch id that is already in Gold (a batch re-run after a failure, which
-    replays the same rows) is not written again, so Gold holds every batch
-    exactly once, other batch ids are never touched and nothing is deleted.
-    An empty batch writes nothing.
+    ``batch_id=N/rev=M`` with one rename, so readers never see part of a batch.
+    A batch run again after a failure is read and written like any other, as a
+    new revision that replaces the earlier one for readers; other batch ids are
+    never touched and nothing is deleted. The batch must always be read in
+    full: the query's state is only committed by the tasks that read it.
     """
 
     def __init__(self, gold_dir: str):
@@ -145,19 +144,13 @@ class GoldBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{self.gold_dir}/batch_id={int(batch_id)}"
-        if path_exists(spark, target):
-            return
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if rows.isEmpty():
-                return
-            staged = f"{self.gold_dir}/_staging/batch_id={int(batch_id)}-{uuid.uuid4().hex}"
-            rows.write.mode("errorifexists").parquet(staged)
-            if not rename(spark, staged, target) and not path_exists(spark, target):
-                raise RuntimeError(f"could not commit Gold batch {batch_id} to {target}")
-        finally:
-            rows.unpersist()
+        staged = f"{self.gold_dir}/_staging/batch_id={int(batch_id)}-{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(staged)
+        folder = f"{self.gold_dir}/batch_id={int(batch_id)}"
+        make_dirs(spark, folder)
+        target = next_revision(spark, folder)
+        if not rename(spark, staged, target):
+            raise RuntimeError(f"could not commit Gold batch {batch_id} to {target}")
 
 
 def start_gold(spark: SparkSession, lake: Lakehouse, norm_lookup: DataFrame, coeffs: Coefficients,

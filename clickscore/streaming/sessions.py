@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickscore.operators.sessions import cart_sum, energy_sum
-from clickscore.operators.windows import add_scores, gold_rows
+from clickscore.operators.windows import add_scores, closed_window, gold_rows, shortened
 from clickscore.sources.lakehouse import Lakehouse
 from clickscore.sources.models import Coefficients
 from clickscore.streaming.layers import (
@@ -31,13 +31,13 @@ def session_score_stream(raw: DataFrame, norm_lookup: DataFrame, coeffs: Coeffic
                          watermark: str = DEFAULT_WATERMARK) -> DataFrame:
     """Scored activity windows, emitted when closed (append mode)."""
     enriched = enrich_stream(raw, norm_lookup, watermark).where(F.col("timestamp").isNotNull())
-    features = enriched.groupBy(F.session_window("timestamp", gap).alias("window"), "user_session").agg(
+    features = enriched.groupBy(F.session_window("timestamp", shortened(gap)).alias("window"), "user_session").agg(
         F.coalesce(cart_sum(), F.lit(0.0)).alias("cart_value"),
         F.count(F.lit(1)).alias("depth"),
         energy_sum().alias("weighted_energy"),
     )
     features = features.select(
-        F.struct(F.col("window.start").alias("start"), F.col("window.end").alias("end")).alias("window"),
+        closed_window(),
         "user_session",
         "cart_value",
         "depth",

@@ -77,3 +77,11 @@ def test_landing_numbers_keep_their_text(spark):
     assert [r["product_id"] for r in rows] == ["123", "123.0", None]
     assert [r["price"] for r in rows] == ["58.3", "xé", None]
     assert [r["malformed"] for r in rows] == [False, False, True]
+
+
+def test_only_decimal_numbers_are_prices(spark):
+    from clickscore.functions.events import clean_price
+
+    texts = ["12.5", " -3 ", "1e2", ".5", "Infinity", "inf", "12d", "0x1p3", "1e400", "NaN", "1f", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", clean_price("t").alias("p"))
+    assert [r.p for r in rows.orderBy("i").collect()] == [12.5, -3.0, 100.0, 0.5] + [0.0] * 9

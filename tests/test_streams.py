@@ -93,12 +93,13 @@ def test_retried_batch_replaces_its_rows(spark):
     w = {"start": dt.datetime(2024, 1, 1), "end": dt.datetime(2024, 1, 1, 0, 1)}
     rows = [(w, "s1", 0.0, 1, 0.1, "LOW", "LOG_ONLY"), (w, "s2", 0.0, 1, 0.1, "LOW", "LOG_ONLY")]
     batch = spark.createDataFrame(rows, GOLD_SCHEMA)
-    for batch_id in (0, 1, 1):
-        writer(batch, batch_id)
+    other = spark.createDataFrame([(w, "s3", 0.0, 1, 0.1, "LOW", "LOG_ONLY")], GOLD_SCHEMA)
+    for batch_id, given in ((0, batch), (1, other), (1, batch)):
+        writer(given, batch_id)
     writer(spark.createDataFrame([], GOLD_SCHEMA), 2)
     stored = read_gold(spark, target, with_batch_id=True)
     assert stored.count() == 4
-    assert sorted(r["batch_id"] for r in stored.collect()) == [0, 0, 1, 1]
+    assert sorted((r["batch_id"], r["user_session"]) for r in stored.collect()) == [(b, s) for b in (0, 1) for s in ("s1", "s2")]
 
 
 def test_malformed_line_is_one_null_bronze_row(spark, model):
