@@ -74,7 +74,7 @@ def _spelling(model_path: str, counts: dict[int, int], n_words: int):
         pieces = {p: (i, math.log((counts.get(i, 0) + 0.1) / total)) for p, i in ids.items()}
         lattice, stop = PieceLattice(pieces, first_byte, math.log(0.1 / total)), math.log((n_words + 1) / total)
         for batch in batches:
-            yield batch.assign(spelled=[lattice.log_marginal(" " + w) + stop for w in batch["word"]])
+            yield batch.assign(spelled=lattice.of((" " + batch["word"]).tolist()).log_marginals + stop)
 
     return run
 
@@ -112,8 +112,8 @@ def score_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", te
     # A spelled probability may be too small for a double; then its logarithm is taken term by term.
     score = F.when((F.col("n") == 0) | (F.col("spelled") < -600), F.lit(math.log10(freed)) + F.col("spelled") / math.log(10)).otherwise(score)
     score = F.when((F.col("n") > 0) & (F.col("spelled") < -600), F.log10((F.col("n") - 0.5) / (size + 0.5))).otherwise(score)
-    table = (  # in order, so that words with the same beginning share its lattice
-        words.sortWithinPartitions("word").mapInPandas(_spelling(model_path, counts, n_words), "word string, n long, spelled double")
+    table = (
+        words.mapInPandas(_spelling(model_path, counts, n_words), "word string, n long, spelled double")
         .select("word", (F.col("n") > 0).cast("long").alias("known"), base.alias("base"), score.alias("score"), "n").checkpoint()
     )
     top = spark.sparkContext.broadcast({

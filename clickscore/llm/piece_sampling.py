@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from clickscore.llm.rows import read_documents
 
 MODEL = "piece_bpe_32k.model"
 _WORDS = re.compile(r" ?[^ \n]{1,40}|[ \n]")
+_PORTION = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -37,13 +39,30 @@ def ranked_lattice(path: str) -> PieceLattice:
     return PieceLattice(pieces, first_byte, -math.log(len(ids) + 256) - total)
 
 
-def encode(text: str, key: str, lattice: PieceLattice) -> list[int]:
-    words = _WORDS.findall(text)
-    draws = np.random.default_rng(zlib.crc32(key.encode())).random(len(words)).tolist()
-    ids: list[int] = []
-    for word, u in zip(words, draws):
-        ids += lattice.sample(word, u)
-    return ids
+def encode(texts: list[str], keys: list[str], lattice: PieceLattice) -> list[np.ndarray]:
+    """The piece ids of each text. Every word takes its draws from the text's key and its own place."""
+    own = [_WORDS.findall(t) for t in texts]
+    sizes = [len(w) for w in own]
+    known = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(own)))}
+    if not known:
+        return [np.empty(0, np.int32) for _ in texts]
+    words = np.fromiter(map(known.__getitem__, chain.from_iterable(own)), np.int64, sum(sizes))
+    bounds = np.cumsum([0, *sizes])
+    seeds = np.array([zlib.crc32(k.encode()) << 32 for k in keys], np.uint64)
+    places = np.arange(len(words)) - np.repeat(bounds[:-1], sizes)
+    entry, ids = lattice.spelled(*lattice.of(list(known)).sample(words, np.repeat(seeds, sizes) + places.astype(np.uint64)))
+    return np.split(ids.astype(np.int32), entry.searchsorted(bounds[1:-1]))
+
+
+def _portions(texts: list[str]) -> Iterator[slice]:
+    """Runs of texts with about ``_PORTION`` characters each; a longer text is on its own."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > _PORTION:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    yield slice(start, len(texts))
 
 
 def decode(ids: list[int], path: str) -> str:
@@ -57,13 +76,13 @@ def sampled_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", tex
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = ranked_lattice(model_path)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                ids = [np.array(encode(t or "", str(k), lattice), dtype="int32") for k, t in zip(part["key"], part["text"])]
+            for own in _portions(batch["text"].tolist()):
+                part = batch.iloc[own]
+                ids = encode(part["text"].tolist(), part["key"].tolist(), lattice)
                 yield pd.DataFrame({"id": part["id"], "n_pieces": [len(i) for i in ids], "piece_ids": ids})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.selectExpr(f"`{id_col}` AS id", f"coalesce(CAST(`{id_col}` AS STRING), '') AS key", f"`{text_col}` AS text")
+    rows = docs.selectExpr(f"`{id_col}` AS id", f"coalesce(CAST(`{id_col}` AS STRING), '') AS key", f"coalesce(`{text_col}`, '') AS text")
     return rows.mapInPandas(run, f"id {kind}, n_pieces long, piece_ids array<int>").withColumnRenamed("id", id_col)
 
 

@@ -1,7 +1,9 @@
 import math
 import os
+from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 
 from clickscore.llm.lattice import PieceLattice
@@ -25,25 +27,35 @@ def plain_segmentations(word, pieces):
 def test_lattice_against_all_segmentations():
     pieces = {p: (i, math.log((i + 1) / 60)) for i, p in enumerate(["a", "b", "ab", "ba", "aba", "bb", "abab"])}
     lattice = PieceLattice(pieces, 100, -9.0)
-    for word in ("a", "abab", "abbaba", "bbbb"):
+    words = ["a", "abab", "abbaba", "bbbb"]
+    cuts = lattice.of(words)
+    for number, word in enumerate(words):
         options = list(plain_segmentations(word, pieces))
         total = sum(p for _, p in options)
-        assert lattice.log_marginal(word) == pytest.approx(math.log(total))
-        drawn = [tuple(lattice.sample(word, (k + 0.5) / 20_000)) for k in range(20_000)]
+        assert cuts.log_marginals[number] == pytest.approx(math.log(total))
+        entry, symbol = cuts.sample(np.full(40_000, number), np.arange(40_000, dtype=np.uint64))
+        drawn = Counter(tuple(s) for s in map(np.ndarray.tolist, np.split(symbol, entry.searchsorted(np.arange(1, 40_000)))))
+        assert set(drawn) <= {tuple(ids) for ids, _ in options}
         for ids, p in options:
-            assert drawn.count(tuple(ids)) / 20_000 == pytest.approx(p / total, abs=2e-3)
-    assert lattice.log_marginal("é") == -18.0 and lattice.sample("aé", 0.3) == [0, 100 + 0xC3, 100 + 0xA9]
+            assert drawn[tuple(ids)] / 40_000 == pytest.approx(p / total, abs=0.01)
+    odd = lattice.of(["é", "aé"])
+    assert odd.log_marginals[0] == -18.0
+    entry, ids = lattice.spelled(*odd.sample(np.array([1, 0]), np.array([3, 4], np.uint64)))
+    assert entry.tolist() == [0, 0, 0, 1, 1] and ids.tolist() == [0, 100 + 0xC3, 100 + 0xA9, 100 + 0xC3, 100 + 0xA9]
 
 
 def test_decoding_is_lossless(small_documents, docs_of):
     texts = ["", " ", "  a  b\n\n c ", "▁x ▁", "\t\r\x00\u2028", "日本語😀 é e\u0301", "<s> </s> <0x41>", "x" * 500, *small_documents.text[:60]]
     lattice = ranked_lattice(PATH)
-    for text in texts:
-        assert decode(encode(text, "7", lattice), PATH) == text
+    together = encode(texts, ["7"] * len(texts), lattice)
+    for text, ids in zip(texts, together):
+        assert decode(ids.tolist(), PATH) == text
+        assert encode([text], ["7"], lattice)[0].tolist() == ids.tolist()  # whatever it is encoded with
     docs = docs_of([(i, t.replace("\x00", ""), "s") for i, t in enumerate(texts)] + [(None, None, None)])
     first, again = (sorted(map(tuple, sampled_pieces(docs, PATH).collect()), key=str) for _ in range(2))
     assert first == again and len(first) == len(texts) + 1
-    assert encode("internationalization of words", "1", lattice) != encode("internationalization of words", "2", lattice)
+    drawn = encode(["internationalization of words"] * 100, [str(k) for k in range(100)], lattice)
+    assert len({tuple(ids.tolist()) for ids in drawn}) > 5
 
 
 def test_scores(docs_of):
