@@ -15,6 +15,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -35,28 +37,46 @@ _REMEMBERED_WORDS = 1_000_000
 class WordEncoder:
     """Encodes texts word by word, with a memory of words seen before.
 
-    Only for tokenizers that drop white space and never join what it separates;
-    then a text's ids are those of its words, one after the other. Ids are
-    little-endian unsigned 32-bit bytes.
+    Only for tokenizers that drop white space, never join what it separates, take
+    letters apart from signs, and ignore case. Then a text's ids are those of its
+    words, a word's those of its letters and its closing signs, one after the
+    other. Ids are little-endian unsigned 32-bit bytes.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Words of plain letters have nothing to be normalised or split.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer, self.plain.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.WhitespaceSplit()
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str], tokenizer) -> None:
+        for start in range(0, len(words), 10_000):
+            part = words[start : start + 10_000]
+            ids = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            joined, ends = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), [4 * n for n in accumulate(map(len, ids))]
+            self.known.update(zip(part, map(joined.__getitem__, map(slice, [0, *ends], ends))))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > _REMEMBERED_WORDS:
             self.known = {}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for word, ids in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(ids.ids, dtype="<u4").tobytes()
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        known, split = self.known, [t.replace("\n", " ").split(" ") for t in texts]
+        new = set().union(*split).difference(known)
+        closed = {}
+        for word in new:
+            letters = word.rstrip(punctuation)
+            # A word may hold the name of a special token, <|...|>, which stays whole.
+            if letters != word and letters.isalpha() and letters.isascii():
+                closed[word] = letters, word[len(letters) :]
+        parts = new.difference(closed).union(chain.from_iterable(closed.values())).difference(known)
+        plain = {w for w in parts if w.isalpha() and w.isascii()}
+        self._learn(list(plain), self.plain)
+        self._learn(list(parts - plain), self.tokenizer)
+        for word, (letters, signs) in closed.items():
+            known[word] = known[letters] + known[signs]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
