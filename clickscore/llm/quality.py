@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.llm.rows import WORD, read_documents, unwrapped, wrapped
+from clickscore.llm.rows import WORD, read_documents, spread_join, unwrapped, wrapped
 from clickscore.session import checkpoint_root
 
 MIN_WORDS = 50
@@ -119,7 +119,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     hosts = host_failures(checked.where("host IS NOT NULL"))
     return (
-        checked.join(hosts.select("host", "failure_rate"), "host", "left")
+        spread_join(checked, hosts.select("host", "failure_rate"), "host", F.col("id"))
         .select(
             F.col("id").alias(id_col), *METRICS, "base_failed",
             (~F.col("base_failed") & (F.coalesce("failure_rate", F.lit(0.0)) <= max_host_failure)).alias("kept"),
@@ -128,13 +128,13 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def drop_low_quality(docs: DataFrame, text_col: str = "text", host_col: str = "source",
+def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                      max_host_failure: float = MAX_HOST_FAILURE) -> DataFrame:
     """The rows of ``docs`` that pass the rules and whose host isn't rejected."""
     checked = measured(docs, text_col).select("doc", F.col("doc").getField(host_col).alias("host"), "base_failed")
     hosts = host_failures(checked.where("host IS NOT NULL"))
     bad = hosts.where(F.col("failure_rate") > max_host_failure).select("host")
-    return unwrapped(checked.where("NOT base_failed").join(bad, "host", "left_anti"))
+    return unwrapped(spread_join(checked.where("NOT base_failed"), bad, "host", F.col("doc").getField(id_col), "left_anti"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,3 +33,14 @@ def unwrapped(df: DataFrame, *added: str, name: str = "doc") -> DataFrame:
     """The row's own columns and the ``added`` ones; an added column replaces one of the same name."""
     fields = [f for f in df.schema[name].dataType.names if f.lower() not in {a.lower() for a in added}]
     return df.select(*(F.col(name).getField(f).alias(f) for f in fields), *added)
+
+
+def spread_join(left: DataFrame, right: DataFrame, on: str, by: Column, how: str = "left", shares: int = 32) -> DataFrame:
+    """Joins many rows to a small table with one row per key, without bringing all rows of a key together.
+
+    The rows of a key are dealt to ``shares`` by the column ``by``, which should
+    differ among them; each share meets its own copy of the small table's row.
+    """
+    dealt = left.withColumn("share", F.pmod(F.xxhash64(by), F.lit(shares)))
+    copied = right.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
+    return dealt.join(copied, [on, "share"], how).drop("share")

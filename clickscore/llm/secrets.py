@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.llm.rows import content_key, read_documents, unwrapped, wrapped
+from clickscore.llm.rows import content_key, read_documents, spread_join, unwrapped, wrapped
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
@@ -117,7 +117,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
     ))
     kept = F.array_sort(F.filter("judged", lambda s: (s["kind"] < KINDS.index("opaque")) | s["live"]))
     out = (
-        found.withColumn("key", content_key("text")).join(per_text, "key", "left")
+        spread_join(found.withColumn("key", content_key("text")), per_text, "key", F.col("doc").getField(repository_col))
         .select("doc", judged.alias("judged")).select("doc", live.alias("judged")).select("doc", kept.alias("secrets"))
     )
     return unwrapped(out, "secrets")
