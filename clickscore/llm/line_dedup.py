@@ -92,25 +92,40 @@ def with_simhash(lines: DataFrame) -> DataFrame:
     return sums.select(*keys, F.coalesce("long_sim", sim).alias("sim"))
 
 
-def _near_hashes(sims: DataFrame) -> DataFrame:
-    """(u, v): all pairs u < v of the distinct values of ``sim`` at most MAX_BITS bits apart."""
+def _keyed(lines: DataFrame) -> DataFrame:
+    """``lines`` once for every pair of blocks of ``sim``, in column ``block``."""
     def part(block: tuple[int, int]) -> Column:
         return F.shiftrightunsigned("sim", block[0]).bitwiseAND((1 << block[1]) - 1)
 
     keys = [
         F.shiftleft(part(a), 13).bitwiseOR(part(b)).bitwiseOR(F.lit(n << 26)) for n, (a, b) in enumerate(combinations(_BLOCKS, 2))
     ]
-    keyed = sims.select("sim", F.explode(F.array(*keys)).alias("block"))
-    left, right = keyed.withColumnRenamed("sim", "u"), keyed.withColumnRenamed("sim", "v")
-    near = (F.col("u") < F.col("v")) & (F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= MAX_BITS)
-    return left.join(right, (left.block == right.block) & near).select("u", "v").distinct()
+    return lines.select("*", F.explode(F.array(*keys)).alias("block"))
+
+
+def _near(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS
+
+
+def _with_neighbours(distinct: DataFrame) -> DataFrame:
+    """(sim): the hashes of ``distinct`` lines that have another line at most MAX_BITS bits away."""
+    sims = distinct.groupBy("sim").agg(F.count("*").alias("n"))
+    keyed = _keyed(sims.select("sim"))
+    other = keyed.select(F.col("sim").alias("other"), F.col("block").alias("other_block"))
+    near = keyed.join(
+        other, (F.col("block") == F.col("other_block")) & (F.col("sim") != F.col("other")) & _near(F.col("sim"), F.col("other")), "left_semi"
+    )
+    # Different lines can also share one SimHash, for instance the same words in another order.
+    return near.select("sim").union(sims.where("n > 1").select("sim")).distinct()
 
 
 def _lines_with(rows: DataFrame, text_col: str) -> DataFrame:
     """(row, id, pos, line, sim) for every line long enough to be compared."""
     text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
     return with_simhash(
-        rows.select("row", "id", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+        # Words are added up by row and position, so a repeated row may count only once.
+        rows.select("row", "id", text.alias("text")).dropDuplicates(["row"])
+        .select("row", "id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
         .select("row", "id", "pos", normalised(F.col("line")).alias("line"))
         .select("row", "id", "pos", content_key("line").alias("line"), F.split("line", " ").alias("words"))
         .select(
@@ -130,15 +145,25 @@ def spelled(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, sign), "")), "UTF-16BE")
 
 
-def _same_line_links(lines: DataFrame, rows: DataFrame, text_col: str, min_similarity: float) -> DataFrame:
-    """(u, v): keys of different lines that are near by SimHash and by edit similarity."""
+def _similar(pairs: DataFrame, written: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` (u, v) of lines whose edit similarity is high enough."""
+    left = written.select(F.col("line").alias("u"), F.col("text").alias("left_text"))
+    right = written.select(F.col("line").alias("v"), F.col("text").alias("right_text"))
+    longest = F.greatest(F.length("left_text"), F.length("right_text"))
+    allowed = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
+    edits = F.call_function("levenshtein", F.col("left_text"), F.col("right_text"), allowed)
+    return pairs.distinct().join(left, "u").join(right, "v").where(edits >= 0).select("u", "v")
+
+
+def _line_groups(lines: DataFrame, rows: DataFrame, text_col: str, min_similarity: float) -> DataFrame:
+    """(node, component) for different lines joined by links of near SimHash and high edit similarity.
+
+    Lines are first compared with one line of each of their blocks. That already
+    joins large groups of near copies, and the second comparison, of all lines
+    that share a block, leaves out those known to belong together.
+    """
     distinct = lines.groupBy("line", "sim").agg(F.min(F.struct("row", "pos")).alias("at")).checkpoint()
-    pairs = _near_hashes(distinct.select("sim").distinct())
-    # Different lines can also share one SimHash, for instance the same words in another order.
-    shared = distinct.groupBy("sim").agg(F.count("*").alias("n")).where("n > 1").select(F.col("sim").alias("u"), F.col("sim").alias("v"))
-    pairs = pairs.union(shared).checkpoint()
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("sim")).distinct()
-    found = distinct.join(wanted, "sim", "left_semi").select("sim", "line", "at.row", "at.pos")
+    found = distinct.join(_with_neighbours(distinct), "sim", "left_semi").select("sim", "line", "at.row", "at.pos")
     text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
     written = (
         found.join(rows.select("row", text.alias("text")), "row")
@@ -146,15 +171,30 @@ def _same_line_links(lines: DataFrame, rows: DataFrame, text_col: str, min_simil
         .select("sim", "line", spelled(F.col("words")).alias("text"))
         .dropDuplicates(["line"]).checkpoint()
     )
-    left = written.select(F.col("sim").alias("u"), F.col("line").alias("left"), F.col("text").alias("left_text"))
-    right = written.select(F.col("sim").alias("v"), F.col("line").alias("right"), F.col("text").alias("right_text"))
-    longest = F.greatest(F.length("left_text"), F.length("right_text"))
-    allowed = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
-    edits = F.call_function("levenshtein", F.col("left_text"), F.col("right_text"), allowed)
-    return (
-        pairs.join(left, "u").join(right, "v").where((F.col("u") != F.col("v")) | (F.col("left") < F.col("right")))
-        .where(edits >= 0).select(F.col("left").alias("u"), F.col("right").alias("v"))
+    keyed = _keyed(written.select("line", "sim"))
+    centres = keyed.groupBy("block").agg(F.min(F.struct("sim", "line")).alias("centre"))
+    to_centre = (
+        keyed.join(centres, "block").where((F.col("line") != F.col("centre.line")) & _near(F.col("sim"), F.col("centre.sim")))
+        .select(F.col("centre.line").alias("u"), F.col("line").alias("v"))
+    )
+    groups = connected_components(_similar(to_centre, written, min_similarity))
+
+    rooted = _keyed(
+        written.join(groups, written.line == groups.node, "left").select("line", "sim", F.coalesce("component", "line").alias("root"))
+    )
+    # Of two lines of different groups, one at least is outside the group of the block's centre.
+    mixed = (
+        rooted.groupBy("block").agg(F.min(F.struct("sim", "line", "root")).alias("centre"), F.min("root").alias("a"), F.max("root").alias("b"))
+        .where("a <> b").select("block", F.col("centre.root").alias("main"))
+    )
+    members = rooted.join(mixed, "block")
+    outside = members.where("root <> main").select("block", F.col("line").alias("u"), F.col("sim").alias("u_sim"), F.col("root").alias("u_root"))
+    apart = (
+        outside.join(members, "block").where((F.col("u_root") != F.col("root")) & _near(F.col("u_sim"), F.col("sim")))
+        .select(F.least("u", "line").alias("u"), F.greatest("u", "line").alias("v"))
     )
+    links = _similar(apart, written, min_similarity)
+    return connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -170,8 +210,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns = [F.col("doc").getField(c) for c in docs.columns]
     rows = wrapped(docs).select("doc", content_key(*columns).alias("row"), F.col("doc").getField(id_col).alias("id"))
     lines = _lines_with(rows, text_col).checkpoint()
-    links = connected_components(_same_line_links(lines, rows, text_col, min_similarity))
-    grouped = lines.join(links, lines.line == links.node, "left").select(
+    groups = _line_groups(lines, rows, text_col, min_similarity)
+    grouped = lines.join(groups, lines.line == groups.node, "left").select(
         "row", "pos", F.struct(F.col("id").isNull().alias("last"), "id", "row", "pos").alias("at"),
         F.coalesce("component", "line").alias("root"),
     )

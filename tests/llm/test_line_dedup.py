@@ -1,5 +1,7 @@
 import random
 
+import xxhash
+
 from clickscore.llm.line_dedup import drop_repeated_lines, with_simhash
 
 
@@ -45,3 +47,37 @@ def test_repeated_rows_and_empty_table(docs_of):
     rows = [(1, line(1), "a"), (1, line(1), "a"), (2, line(1), "a")]
     assert sorted((r.doc_id, r.text) for r in drop_repeated_lines(docs_of(rows)).collect()) == [(1, line(1)), (1, line(1)), (2, "")]
     assert drop_repeated_lines(docs_of([])).count() == 0
+
+
+def test_many_equal_rows_count_once(docs_of):
+    rows = [(1, line(1), "a")] * 40 + [(2, f"{line(1)}\n{line(2)}", "a")]
+    out = drop_repeated_lines(docs_of(rows)).collect()
+    assert sorted({(r.doc_id, r.text) for r in out}) == [(1, line(1)), (2, line(2))] and len(out) == 41
+
+
+def test_groups_equal_those_of_comparing_all_pairs(docs_of):
+    """Families of edited lines, some of them chains whose ends are far apart."""
+    rng = random.Random(5)
+    texts = []
+    for family in range(6):
+        words = line(100 + family, 80).split(" ")
+        for _ in range(25):
+            texts.append(" ".join(words))
+            words = list(words)
+            words[rng.randrange(80)] = line(rng.random(), 1)
+    rng.shuffle(texts)
+
+    def sim(text):
+        hashes = [xxhash.xxh64_intdigest(w.encode(), 42) for w in text.split(" ")]
+        return sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    sims, root = [sim(t) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            # Words change in place, so the number of places that differ is the number of edits.
+            if (sims[i] ^ sims[j]).bit_count() <= 3 and sum(x != y for x, y in zip(a.split(" "), b.split(" "))) <= 16:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    out = drop_repeated_lines(docs_of([(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id for r in out if r.text} == set(root)
+    assert 6 <= len(set(root)) < len(texts) / 2
