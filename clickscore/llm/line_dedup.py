@@ -119,12 +119,18 @@ def _with_neighbours(distinct: DataFrame) -> DataFrame:
     return near.select("sim").union(sims.where("n > 1").select("sim")).distinct()
 
 
+def _counted_once(rows: DataFrame) -> DataFrame:
+    """``rows`` without repeats of a row. Texts are shuffled only if there are any."""
+    repeated = rows.groupBy("row").agg(F.count("*").alias("n")).where("n > 1")
+    return rows if repeated.isEmpty() else rows.dropDuplicates(["row"])
+
+
 def _lines_with(rows: DataFrame, text_col: str) -> DataFrame:
     """(row, id, pos, line, sim) for every line long enough to be compared."""
     text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
     return with_simhash(
         # Words are added up by row and position, so a repeated row may count only once.
-        rows.select("row", "id", text.alias("text")).dropDuplicates(["row"])
+        _counted_once(rows.select("row", "id", text.alias("text")))
         .select("row", "id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
         .select("row", "id", "pos", normalised(F.col("line")).alias("line"))
         .select("row", "id", "pos", content_key("line").alias("line"), F.split("line", " ").alias("words"))
