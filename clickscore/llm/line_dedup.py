@@ -1,20 +1,21 @@
 """Removing lines that repeat across a corpus, small edits included.
 
-Lines are normalised (lower case, letters only) and compared by a 63-bit SimHash
-of their words. Lines whose hashes differ in at most ``MAX_BITS`` bits agree on
-at least two of five blocks of the hash, so only lines sharing a pair of blocks
-are compared. Candidates must also pass a check of their edit similarity, the share
-of words that stay when one line is turned into the other. Of
-each connected group of lines, exact repeats included, the first occurrence in
+Lines are normalised (lower case, letters only); those that are then equal repeat
+each other. Lines of at least ``MIN_WORDS`` words also repeat each other if their
+edit similarity is high enough: the share of words that stay when one line is
+turned into the other. Of each connected group of lines, the first occurrence in
 the corpus stays and the others are removed.
 
+No similar pair is missed: if at most k words of a line may change, one of its
+k + 1 rarest words is also among the rarest of any similar line, so only lines
+that share such a word are compared. How rare a word is need only be estimated,
+as any order that is the same for all lines will do.
+
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,122 +24,80 @@ from clickscore.llm.rows import content_key, read_documents, unwrapped, wrapped
 from clickscore.session import checkpoint_root
 
 MIN_WORDS = 5
-MAX_BITS = 3
 MIN_SIMILARITY = 0.8
 
-# Bit ranges (first, width) of the five blocks: 3 differing bits leave two blocks untouched.
-_BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]
+# Words are counted by hash in so many buckets, over one row in SAMPLED.
+_BUCKETS = 1 << 14
+_SAMPLED = 8
+_SIGNS = ["s0", "s1", "s2", "s3"]
 
 
 def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\P{L}+", " "))
 
 
-_LANES = 9
-_CHUNK = 511
-_ONES = sum(1 << _LANES * j for j in range(7))
-
+def _allowed(n: Column, min_similarity: float) -> Column:
+    """How many words may change in a line of ``n`` words."""
+    return F.floor(n * (1 - min_similarity) + 1e-9).cast("int")
 
-def _lane(h: Column, i: Column) -> Column:
-    """Bits i, i+9, ..., i+54 of a hash, each at the foot of its 9-bit counter."""
-    return F.call_function("shiftrightunsigned", h, i).bitwiseAND(_ONES)
 
+def _lines(rows: DataFrame, text_col: str) -> DataFrame:
+    """(row, id, pos, text) for every line long enough to be compared; ``text`` is normalised."""
+    text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
+    return (
+        rows.select("row", "id", F.posexplode(F.split(text, "\n")).alias("pos", "text"))
+        .select("row", "id", "pos", normalised(F.col("text")).alias("text")).where(F.size(F.split("text", " ")) >= MIN_WORDS)
+    )
 
-def _long_line_simhash(hashes: Column) -> Column:
-    """SimHash of a line of any length: counters per chunk of 511 words, added up bit by bit."""
-    last = F.floor((F.size(hashes) - 1) / _CHUNK).cast("int")
-    chunks = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(hashes, k * _CHUNK + 1, F.lit(_CHUNK)))
-    counters = F.transform(chunks, lambda chunk: F.aggregate(
-        chunk, F.array_repeat(F.lit(0).cast("long"), _LANES), lambda acc, h: F.transform(acc, lambda s, i: s + _lane(h, i))
-    ))
-
-    def ones(parts: Column, bit: Column) -> Column:
-        place = (F.floor(bit / _LANES) * _LANES).cast("int")
-        return F.aggregate(parts, F.lit(0).cast("long"), lambda n, part: n + F.call_function(
-            "shiftrightunsigned", F.get(part, bit % _LANES), place).bitwiseAND(_CHUNK))
 
-    over = lambda parts, bit: F.when(2 * ones(parts, bit) > F.size(hashes), 1).otherwise(0).cast("long")
-    bits = lambda parts: F.aggregate(
-        F.sequence(F.lit(0), F.lit(62)), F.lit(0).cast("long"),
-        lambda sim, bit: sim.bitwiseOR(F.call_function("shiftleft", over(parts, bit), bit)),
-    )
-    return F.get(F.transform(F.array(counters), bits), 0)
+def _commonness(lines: DataFrame) -> Column:
+    """An array with a number for each bucket of word hashes, which grows with the count of its words."""
+    words = lines.where(F.pmod("row.a", F.lit(_SAMPLED)) == 0).select(F.explode(F.split("text", " ")).alias("word"))
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(_BUCKETS)).alias("bucket")).agg(F.count("*").alias("n"))
+    levels = [0] * _BUCKETS
+    for r in counts.select("bucket", F.floor(8 * F.log2(F.col("n") + 1)).alias("level")).collect():
+        levels[r.bucket] = r.level
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """Replaces column ``hashes`` (64-bit hashes of a line's words) by ``sim``, their 63-bit SimHash.
+def with_rare_words(lines: DataFrame, commonness: Column, min_similarity: float) -> DataFrame:
+    """``lines`` with the number of words ``n``, the rarest words ``rare`` (as numbers) and ``s0`` to ``s3``.
 
-    The other columns must tell the lines apart. Words are summed as rows: each
-    of nine sums holds seven 9-bit counters, enough for 511 words. Adding
-    255 - n/2 to a counter sets its top bit if over half the words have the bit.
-    The few longer lines are counted within their row. Lines without hashes are left out.
+    Every word flips one of the 256 bits of ``s0`` to ``s3``, so a changed word
+    changes at most two. Lines of fewer than ``MIN_WORDS`` words have no rare words.
     """
-    keys = [c for c in lines.columns if c != "hashes"]
-    is_long = F.size("hashes") > _CHUNK
-    words = lines.select(
-        *keys, F.least(F.size("hashes"), F.lit(_CHUNK)).alias("n"), F.when(is_long, _long_line_simhash(F.col("hashes"))).alias("long_sim"),
-        F.when(is_long, F.array(F.lit(0).cast("long"))).otherwise(F.col("hashes")).alias("hashes"),
+    hashes = F.transform(F.split("text", " "), lambda w: F.xxhash64(w))
+    order = lambda h: F.shiftleft(F.get(commonness, F.pmod(h, F.lit(_BUCKETS)).cast("int")), 50).bitwiseOR(F.shiftrightunsigned(h, 14))
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 56).bitwiseAND(63).cast("int"))
+    flipped = lambda part: F.aggregate(
+        "hashes", F.lit(0).cast("long"), lambda bits, h: F.when(F.shiftrightunsigned(h, 62) == part, bits.bitwiseXOR(bit(h))).otherwise(bits)
     )
-    # An inner explode would add a filter on the hashes that works them out several times over.
-    words = words.select(*keys, "n", "long_sim", F.explode_outer("hashes").alias("h")).where("h IS NOT NULL")
-    sums = words.groupBy(*keys, "n", "long_sim").agg(
-        *(F.sum(F.shiftrightunsigned("h", i).bitwiseAND(_ONES)).alias(f"s{i}") for i in range(_LANES))
+    rarest = F.slice(F.sort_array(F.array_distinct(F.transform("hashes", order))), F.lit(1), _allowed(F.size("hashes"), min_similarity) + 1)
+    return lines.withColumn("hashes", hashes).select(
+        *lines.columns, F.size("hashes").alias("n"), F.when(F.size("hashes") >= MIN_WORDS, rarest).alias("rare"),
+        *(flipped(i).alias(s) for i, s in enumerate(_SIGNS)),
     )
-    lift = (255 - F.floor(F.col("n") / 2)) * _ONES
-    sim = F.lit(0).cast("long")
-    for i in range(_LANES):
-        over = F.shiftrightunsigned(F.col(f"s{i}") + lift, 8).bitwiseAND(_ONES)
-        sim = sim.bitwiseOR(F.shiftleft(over, i))
-    return sums.select(*keys, F.coalesce("long_sim", sim).alias("sim"))
-
-
-def _keyed(lines: DataFrame) -> DataFrame:
-    """``lines`` once for every pair of blocks of ``sim``, in column ``block``."""
-    def part(block: tuple[int, int]) -> Column:
-        return F.shiftrightunsigned("sim", block[0]).bitwiseAND((1 << block[1]) - 1)
 
-    keys = [
-        F.shiftleft(part(a), 13).bitwiseOR(part(b)).bitwiseOR(F.lit(n << 26)) for n, (a, b) in enumerate(combinations(_BLOCKS, 2))
-    ]
-    return lines.select("*", F.explode(F.array(*keys)).alias("block"))
 
+def _near(a: str, b: str, min_similarity: float) -> Column:
+    """Whether two lines can be similar, by their lengths and bits."""
+    longest = F.greatest(F.col(f"{a}.n"), F.col(f"{b}.n"))
+    allowed = _allowed(longest, min_similarity)
+    changed = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SIGNS), F.lit(0))
+    return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= allowed) & (changed <= 2 * allowed)
 
-def _near(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS
 
-
-def _with_neighbours(distinct: DataFrame) -> DataFrame:
-    """(sim): the hashes of ``distinct`` lines that have another line at most MAX_BITS bits away."""
-    sims = distinct.groupBy("sim").agg(F.count("*").alias("n"))
-    keyed = _keyed(sims.select("sim"))
-    other = keyed.select(F.col("sim").alias("other"), F.col("block").alias("other_block"))
-    near = keyed.join(
-        other, (F.col("block") == F.col("other_block")) & (F.col("sim") != F.col("other")) & _near(F.col("sim"), F.col("other")), "left_semi"
-    )
-    # Different lines can also share one SimHash, for instance the same words in another order.
-    return near.select("sim").union(sims.where("n > 1").select("sim")).distinct()
-
-
-def _counted_once(rows: DataFrame) -> DataFrame:
-    """``rows`` without repeats of a row. Texts are shuffled only if there are any."""
-    repeated = rows.groupBy("row").agg(F.count("*").alias("n")).where("n > 1")
-    return rows if repeated.isEmpty() else rows.dropDuplicates(["row"])
+def _keyed(lines: DataFrame) -> DataFrame:
+    """``lines`` once for each of their rarest words, in column ``block``."""
+    return lines.select(*(c for c in lines.columns if c != "rare"), F.explode("rare").alias("block"))
 
 
-def _lines_with(rows: DataFrame, text_col: str) -> DataFrame:
-    """(row, id, pos, line, sim) for every line long enough to be compared."""
-    text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
-    return with_simhash(
-        # Words are added up by row and position, so a repeated row may count only once.
-        _counted_once(rows.select("row", "id", text.alias("text")))
-        .select("row", "id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-        .select("row", "id", "pos", normalised(F.col("line")).alias("line"))
-        .select("row", "id", "pos", content_key("line").alias("line"), F.split("line", " ").alias("words"))
-        .select(
-            "row", "id", "pos", "line",
-            F.when(F.size("words") >= MIN_WORDS, F.transform("words", lambda w: F.xxhash64(w))).alias("hashes"),
-        )
-    )
+def _with_neighbours(distinct: DataFrame, min_similarity: float) -> DataFrame:
+    """(a): first halves of the keys of lines that may have a similar one."""
+    keyed = _keyed(distinct.select(F.col("line.a").alias("a"), "n", *_SIGNS, "rare"))
+    return keyed.alias("u").join(
+        keyed.alias("v"), (F.col("u.block") == F.col("v.block")) & (F.col("u.a") != F.col("v.a")) & _near("u", "v", min_similarity), "left_semi"
+    ).select("a").distinct()
 
 
 def spelled(words: Column) -> Column:
@@ -156,48 +115,47 @@ def _similar(pairs: DataFrame, written: DataFrame, min_similarity: float) -> Dat
     left = written.select(F.col("line").alias("u"), F.col("text").alias("left_text"))
     right = written.select(F.col("line").alias("v"), F.col("text").alias("right_text"))
     longest = F.greatest(F.length("left_text"), F.length("right_text"))
-    allowed = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
-    edits = F.call_function("levenshtein", F.col("left_text"), F.col("right_text"), allowed)
+    edits = F.call_function("levenshtein", F.col("left_text"), F.col("right_text"), _allowed(longest, min_similarity))
     return pairs.distinct().join(left, "u").join(right, "v").where(edits >= 0).select("u", "v")
 
 
 def _line_groups(lines: DataFrame, rows: DataFrame, text_col: str, min_similarity: float) -> DataFrame:
-    """(node, component) for different lines joined by links of near SimHash and high edit similarity.
+    """(node, component) for different lines joined by links of high edit similarity.
 
     Lines are first compared with one line of each of their blocks. That already
     joins large groups of near copies, and the second comparison, of all lines
     that share a block, leaves out those known to belong together.
     """
-    distinct = lines.groupBy("line", "sim").agg(F.min(F.struct("row", "pos")).alias("at")).checkpoint()
-    found = distinct.join(_with_neighbours(distinct), "sim", "left_semi").select("sim", "line", "at.row", "at.pos")
+    distinct = lines.where("rare IS NOT NULL").select("line", "n", *_SIGNS, "rare", "row", "pos").dropDuplicates(["line"]).checkpoint()
+    found = distinct.withColumn("a", F.col("line.a")).join(_with_neighbours(distinct, min_similarity), "a", "left_semi")
     text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
     written = (
         found.join(rows.select("row", text.alias("text")), "row")
-        .select("sim", "line", F.split(normalised(F.get(F.split("text", "\n"), F.col("pos"))), " ").alias("words"))
-        .select("sim", "line", spelled(F.col("words")).alias("text"))
+        .withColumn("words", F.split(normalised(F.get(F.split("text", "\n"), F.col("pos"))), " "))
+        .select("line", "n", *_SIGNS, "rare", spelled(F.col("words")).alias("text"))
         .dropDuplicates(["line"]).checkpoint()
     )
-    keyed = _keyed(written.select("line", "sim"))
-    centres = keyed.groupBy("block").agg(F.min(F.struct("sim", "line")).alias("centre"))
+    keyed = _keyed(written.drop("text"))
+    centres = keyed.groupBy("block").agg(F.min(F.struct("line", "n", *_SIGNS)).alias("c")).select("block", "c.*")
     to_centre = (
-        keyed.join(centres, "block").where((F.col("line") != F.col("centre.line")) & _near(F.col("sim"), F.col("centre.sim")))
-        .select(F.col("centre.line").alias("u"), F.col("line").alias("v"))
+        keyed.alias("u").join(centres.alias("v"), "block").where((F.col("u.line") != F.col("v.line")) & _near("u", "v", min_similarity))
+        .select(F.col("v.line").alias("u"), F.col("u.line").alias("v"))
     )
     groups = connected_components(_similar(to_centre, written, min_similarity))
 
     rooted = _keyed(
-        written.join(groups, written.line == groups.node, "left").select("line", "sim", F.coalesce("component", "line").alias("root"))
+        written.join(groups, written.line == groups.node, "left").select("line", "n", *_SIGNS, "rare", F.coalesce("component", "line").alias("root"))
     )
     # Of two lines of different groups, one at least is outside the group of the block's centre.
     mixed = (
-        rooted.groupBy("block").agg(F.min(F.struct("sim", "line", "root")).alias("centre"), F.min("root").alias("a"), F.max("root").alias("b"))
+        rooted.groupBy("block").agg(F.min(F.struct("line", "root")).alias("centre"), F.min("root").alias("a"), F.max("root").alias("b"))
         .where("a <> b").select("block", F.col("centre.root").alias("main"))
     )
     members = rooted.join(mixed, "block")
-    outside = members.where("root <> main").select("block", F.col("line").alias("u"), F.col("sim").alias("u_sim"), F.col("root").alias("u_root"))
     apart = (
-        outside.join(members, "block").where((F.col("u_root") != F.col("root")) & _near(F.col("u_sim"), F.col("sim")))
-        .select(F.least("u", "line").alias("u"), F.greatest("u", "line").alias("v"))
+        members.where("root <> main").alias("u").join(members.alias("v"), "block")
+        .where((F.col("u.root") != F.col("v.root")) & _near("u", "v", min_similarity))
+        .select(F.least("u.line", "v.line").alias("u"), F.greatest("u.line", "v.line").alias("v"))
     )
     links = _similar(apart, written, min_similarity)
     return connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
@@ -207,7 +165,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``docs`` with repeated lines removed from the text, and ``n_dropped_lines``.
 
-    Lines of fewer than five words always stay. Occurrences are ordered by id
+    Lines of fewer than five words repeat only lines with the same words, and
+    lines without letters always stay. Occurrences are ordered by id
     (null last), then by a hash of the row, then by position. Rows equal in
     every column are one document in this order, and all keep the same lines.
     A null text stays null, and a text that loses every line is empty.
@@ -215,7 +174,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     checkpoint_root(docs.sparkSession)
     columns = [F.col("doc").getField(c) for c in docs.columns]
     rows = wrapped(docs).select("doc", content_key(*columns).alias("row"), F.col("doc").getField(id_col).alias("id"))
-    lines = _lines_with(rows, text_col).checkpoint()
+    texts = _lines(rows, text_col)
+    lines = (
+        with_rare_words(texts, _commonness(texts), min_similarity)
+        .select("row", "id", "pos", content_key("text").alias("line"), "n", "rare", *_SIGNS).checkpoint()
+    )
     groups = _line_groups(lines, rows, text_col, min_similarity)
     grouped = lines.join(groups, lines.line == groups.node, "left").select(
         "row", "pos", F.struct(F.col("id").isNull().alias("last"), "id", "row", "pos").alias("at"),

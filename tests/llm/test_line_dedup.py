@@ -1,8 +1,6 @@
 import random
 
-import xxhash
-
-from clickscore.llm.line_dedup import drop_repeated_lines, with_simhash
+from clickscore.llm.line_dedup import drop_repeated_lines
 
 
 def line(seed, n=60):
@@ -21,13 +19,13 @@ def test_one_occurrence_of_each_group_stays(docs_of):
     texts = {r.doc_id: r.text for r in out.collect()}
     assert texts[1] == f"{line(4)}\n{near}\nshort line"
     assert texts[3] == line(3) and texts[None] == "" and texts[4] is None and texts[5] == "" and texts[6] == "\n"
-    assert texts[2] in (f"short line\n{other}", f"short line\n{edited}\n{other}")  # by whether the edit moved over 3 bits
+    assert texts[2] == f"short line\n{other}"
     assert out.columns == ["doc_id", "lang", "source", "n_chars", "pos", "row", "text", "n_dropped_lines"]
 
 
 def test_near_lines_need_similar_spelling(docs_of):
     words = line(7, 40).split(" ")
-    swapped = " ".join(reversed(words))  # the same words, so the same SimHash
+    swapped = " ".join(reversed(words))  # the same words in another order
     texts = {r.doc_id: r.text for r in drop_repeated_lines(docs_of([(1, " ".join(words), "a"), (2, swapped, "a")])).collect()}
     assert texts[2] == swapped
     moved = " ".join(words[1:] + words[:1])
@@ -35,14 +33,6 @@ def test_near_lines_need_similar_spelling(docs_of):
     assert texts[2] == ""
 
 
-def test_simhash_is_the_majority(spark):
-    rng = random.Random(9)
-    rows = [(i, [rng.getrandbits(64) - (1 << 63) for _ in range(n)]) for i, n in enumerate([1, 2, 3, 5, 64, 510, 511, 512, 2000])]
-    for r in with_simhash(spark.createDataFrame(rows, "i int, hashes array<long>")).collect():
-        hashes = rows[r.i][1]
-        assert r.sim == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
 def test_repeated_rows_and_empty_table(docs_of):
     rows = [(1, line(1), "a"), (1, line(1), "a"), (2, line(1), "a")]
     assert sorted((r.doc_id, r.text) for r in drop_repeated_lines(docs_of(rows)).collect()) == [(1, line(1)), (1, line(1)), (2, "")]
@@ -67,17 +57,46 @@ def test_groups_equal_those_of_comparing_all_pairs(docs_of):
             words[rng.randrange(80)] = line(rng.random(), 1)
     rng.shuffle(texts)
 
-    def sim(text):
-        hashes = [xxhash.xxh64_intdigest(w.encode(), 42) for w in text.split(" ")]
-        return sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-    sims, root = [sim(t) for t in texts], list(range(len(texts)))
+    root = list(range(len(texts)))
     for i, a in enumerate(texts):
         for j, b in enumerate(texts[:i]):
             # Words change in place, so the number of places that differ is the number of edits.
-            if (sims[i] ^ sims[j]).bit_count() <= 3 and sum(x != y for x, y in zip(a.split(" "), b.split(" "))) <= 16:
+            if sum(x != y for x, y in zip(a.split(" "), b.split(" "))) <= 16:
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
     out = drop_repeated_lines(docs_of([(i, t, "a") for i, t in enumerate(texts)])).collect()
     assert {r.doc_id for r in out if r.text} == set(root)
     assert 6 <= len(set(root)) < len(texts) / 2
+
+
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_no_similar_pair_of_lines_is_missed(docs_of):
+    """Lines of common words with words changed, added and removed, against comparing all pairs."""
+    rng = random.Random(11)
+    words = line(1, 40).split(" ")
+    some = lambda n: rng.choices(words, [1 / k for k in range(1, 41)], k=n)
+    texts = []
+    for n in [5, 6, 7, 9, 10, 12, 15, 19, 20, 30, 45] * 4:
+        first = some(n)
+        second = list(first)
+        for _ in range(rng.randint(1, n // 5 + 1)):
+            at = rng.randrange(len(second))
+            second[at : at + rng.randint(0, 1)] = some(rng.randint(0, 1))
+        texts += [first, second]
+    texts = [t for t in texts if len(t) >= 5]
+    root = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if word_edits(a, b) <= max(len(a), len(b)) // 5:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    out = drop_repeated_lines(docs_of([(i, " ".join(t), "a") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id for r in out if r.text} == set(root) and len(set(root)) < len(texts) - 20
