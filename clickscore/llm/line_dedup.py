@@ -42,11 +42,11 @@ def _allowed(n: Column, min_similarity: float) -> Column:
 
 
 def _lines(rows: DataFrame, text_col: str) -> DataFrame:
-    """(row, id, pos, text) for every line long enough to be compared; ``text`` is normalised."""
+    """(row, id, pos, text) for every line with a letter; ``text`` is normalised."""
     text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
     return (
         rows.select("row", "id", F.posexplode(F.split(text, "\n")).alias("pos", "text"))
-        .select("row", "id", "pos", normalised(F.col("text")).alias("text")).where(F.size(F.split("text", " ")) >= MIN_WORDS)
+        .select("row", "id", "pos", normalised(F.col("text")).alias("text")).where("text <> ''")
     )
 
 

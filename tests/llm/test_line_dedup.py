@@ -19,10 +19,16 @@ def test_one_occurrence_of_each_group_stays(docs_of):
     texts = {r.doc_id: r.text for r in out.collect()}
     assert texts[1] == f"{line(4)}\n{near}\nshort line"
     assert texts[3] == line(3) and texts[None] == "" and texts[4] is None and texts[5] == "" and texts[6] == "\n"
-    assert texts[2] == f"short line\n{other}"
+    assert texts[2] == other
     assert out.columns == ["doc_id", "lang", "source", "n_chars", "pos", "row", "text", "n_dropped_lines"]
 
 
+def test_copies_of_short_lines_go(docs_of):
+    chinese = "这是一行没有空格的长句子"
+    docs = docs_of([(1, f"Read more\n{chinese}\n--\n1", "a"), (2, f"read more!\n{chinese}\n--\n2\nread less", "a")])
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: f"Read more\n{chinese}\n--\n1", 2: "--\n2\nread less"}
+
+
 def test_near_lines_need_similar_spelling(docs_of):
     words = line(7, 40).split(" ")
     swapped = " ".join(reversed(words))  # the same words in another order
