@@ -5,7 +5,7 @@ hexadecimal strings. Any other long token that mixes letters and digits is a
 candidate. All findings are then counted across the corpus by hash, over
 distinct repositories and distinct owners: one that many owners share is a
 widely copied example, one that a single owner has is likely live. A candidate
-counts as a secret only if it is live.
+counts as a secret if its value is varied and it is not a widely copied example.
 
 Everything is built from DataFrame functions.
 """
@@ -115,7 +115,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
     live = F.transform("judged", lambda s: s.withField(
         "live", F.when(s["owners"] >= EXAMPLE_OWNERS, False).when((s["owners"] == 1) & varied(s), True)
     ))
-    kept = F.array_sort(F.filter("judged", lambda s: (s["kind"] < KINDS.index("opaque")) | s["live"]))
+    kept = F.array_sort(F.filter("judged", lambda s: (s["kind"] < KINDS.index("opaque")) | ((s["owners"] < EXAMPLE_OWNERS) & varied(s))))
     out = (
         spread_join(found.withColumn("key", content_key("text")), per_text, "key", F.col("doc").getField(repository_col))
         .select("doc", judged.alias("judged")).select("doc", live.alias("judged")).select("doc", kept.alias("secrets"))
