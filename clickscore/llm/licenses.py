@@ -1,14 +1,15 @@
 """Finding licence notices in texts by patience alignment with templates.
 
-Around every place where a template's rarest word occurs, the text is aligned
+Around every place where one of a template's rarest words occurs, the text is aligned
 with the template: words that are unique on both sides anchor the alignment, the
 longest run of anchors in the same order is kept, and the gaps between them are
-aligned the same way. Coverage is the share of the template's words that found
-their place.
+aligned the same way. The stretch of text grows until no more words find their
+place. Coverage is the share of the template's words that did.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -39,6 +40,15 @@ TEMPLATES = {
 }
 
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+_VERSION = re.compile(r"v?([0-9]+(?:\.[0-9]+)*?)(?:\.0)*")
+_GROWTH = 16
+
+
+def _plain(word: str) -> str:
+    """A word in lower case; versions without a leading v and closing zeros."""
+    word = word.lower()
+    version = _VERSION.fullmatch(word)
+    return version[1] if version else word
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -80,12 +90,30 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 
 class LicenseFinder:
     def __init__(self, templates: dict[str, str], min_coverage: float):
-        self.min_coverage = min_coverage
-        self.templates = {name: _WORD.findall(t.lower()) for name, t in templates.items()}
+        self.templates = {name: [_plain(w) for w in _WORD.findall(t)] for name, t in templates.items()}
+        self.least = {n: math.ceil(min_coverage * len(w) - 1e-9) for n, w in self.templates.items()}
         used = Counter(w for words in self.templates.values() for w in set(words))
         # Any of a template's rarest words may be missing from a damaged notice, so a few are looked for.
-        enough = lambda words: len(words) - int(min_coverage * len(words) - 1e-9)
-        self.keys = {n: sorted(set(w), key=lambda x: (used[x], -len(x), x))[: enough(w) + 1] for n, w in self.templates.items()}
+        self.keys = {
+            n: sorted(set(w), key=lambda x: (used[x], -len(x), x))[: len(w) - self.least[n] + 1] for n, w in self.templates.items()
+        }
+
+    def _notice(self, name: str, words: list[str], at: int, key: str) -> tuple[int, int, int] | None:
+        """(aligned words, first word, last word) of the notice around a key, if it is one."""
+        template, best = self.templates[name], []
+        start = max(0, at - template.index(key) - 3)
+        end = start + len(template) + 6
+        while True:
+            pairs = [(start + i, j) for i, j in align(words[start:end], template)]
+            if len(pairs) <= len(best):
+                break
+            best = pairs
+            if len(best) == len(template) or (start == 0 and end >= len(words)):
+                break
+            start, end = max(0, start - _GROWTH), end + _GROWTH
+        if len(best) < self.least[name]:
+            return None
+        return len(best), best[0][0], best[-1][0]
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, coverage, start, end) of the best notice of each licence, in code points."""
@@ -94,24 +122,22 @@ class LicenseFinder:
         if not likely:
             return []
         spans = [m.span() for m in _WORD.finditer(text)]
-        words = [text[a:b].lower() for a, b in spans]
+        words = [_plain(text[a:b]) for a, b in spans]
+        there = set(words)
+        likely = [n for n in likely if sum(w in there for w in self.templates[n]) >= self.least[n]]
         places: dict[str, list[int]] = {}
         wanted = {k for n in likely for k in self.keys[n]}
         for i, w in enumerate(words):
             if w in wanted:
                 places.setdefault(w, []).append(i)
-        found = []
+        notices = []
         for name in likely:
-            template, best = self.templates[name], (0.0, 0, 0)
-            for key in self.keys[name]:
-                for at in places.get(key, ()):
-                    start = max(0, at - template.index(key) - 3)
-                    pairs = align(words[start : start + len(template) + 6], template)
-                    coverage = len(pairs) / len(template)
-                    if coverage > best[0]:
-                        best = (coverage, spans[start + pairs[0][0]][0], spans[start + pairs[-1][0]][1])
-            if best[0] >= self.min_coverage:
-                found.append((name, *best))
+            found = {self._notice(name, words, at, key) for key in self.keys[name] for at in places.get(key, ())}
+            notices += [(name, *f) for f in found if f]
+        best: dict[str, tuple[int, int, int]] = {}
+        for name, n, first, last in sorted(notices, key=lambda f: (-f[1], f[2], f[3])):
+            best.setdefault(name, (n, first, last))
+        found = [(name, n / len(self.templates[name]), spans[a][0], spans[b][1]) for name, (n, a, b) in best.items()]
         return sorted(found, key=lambda f: (-f[1], -len(self.templates[f[0]]), f[0]))
 
 

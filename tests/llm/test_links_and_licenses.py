@@ -1,6 +1,6 @@
 import pytest
 
-from clickscore.llm.licenses import align, scan_licenses
+from clickscore.llm.licenses import MIN_COVERAGE, TEMPLATES, LicenseFinder, align, scan_licenses
 from clickscore.llm.link_trust import host_trust, judge_pages
 
 
@@ -55,3 +55,16 @@ def test_alignment_and_notices(docs_of):
     assert {i: r.license for i, r in found.items()} == {1: "Apache-2.0", 2: "CC-BY-NC-4.0", 3: None, 4: None, 5: None, 6: "Apache-2.0", None: "Apache-2.0"}
     assert (found[1].coverage, found[1].start, found[1].end) == (1.0, 12, 12 + len(notice) - 1)
     assert scan_licenses(docs_of([])).count() == 0
+
+
+def licenses_in(text):
+    return [f[0] for f in LicenseFinder(TEMPLATES, MIN_COVERAGE).find(text)]
+
+
+def test_notices_with_words_in_between():
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+        " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    assert licenses_in(header.format(3)) == ["GPL-3.0"]
+    assert licenses_in("Some words before. " * 30 + header.format(3) + " Some words after." * 30) == ["GPL-3.0"]
