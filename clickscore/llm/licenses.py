@@ -1,10 +1,13 @@
 """Finding licence notices in texts by patience alignment with templates.
 
-Around every place where one of a template's rarest words occurs, the text is aligned
+Around every place where a telling word of a template occurs, the text is aligned
 with the template: words that are unique on both sides anchor the alignment, the
 longest run of anchors in the same order is kept, and the gaps between them are
 aligned the same way. The stretch of text grows until no more words find their
 place. Coverage is the share of the template's words that did.
+
+Numbers, and words that are part of the licence's name, tell licences apart and
+may not be missing. A notice inside that of a more specific licence doesn't count.
 """
 
 from __future__ import annotations
@@ -92,6 +95,8 @@ class LicenseFinder:
     def __init__(self, templates: dict[str, str], min_coverage: float):
         self.templates = {name: [_plain(w) for w in _WORD.findall(t)] for name, t in templates.items()}
         self.least = {n: math.ceil(min_coverage * len(w) - 1e-9) for n, w in self.templates.items()}
+        named = {n: {_plain(w) for w in _WORD.findall(n)} for n in templates}
+        self.telling = {n: {w for w in words if w in named[n] or w[0].isdigit()} for n, words in self.templates.items()}
         used = Counter(w for words in self.templates.values() for w in set(words))
         # Any of a template's rarest words may be missing from a damaged notice, so a few are looked for.
         self.keys = {
@@ -111,32 +116,38 @@ class LicenseFinder:
             if len(best) == len(template) or (start == 0 and end >= len(words)):
                 break
             start, end = max(0, start - _GROWTH), end + _GROWTH
-        if len(best) < self.least[name]:
+        if len(best) < self.least[name] or not self.telling[name] <= {template[j] for _, j in best}:
             return None
         return len(best), best[0][0], best[-1][0]
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, coverage, start, end) of the best notice of each licence, in code points."""
         lower = (text or "").lower()
-        likely = [n for n, keys in self.keys.items() if any(k in lower for k in keys)]
+        likely = [n for n, keys in self.keys.items() if any(k in lower for k in keys) and all(k in lower for k in self.telling[n])]
         if not likely:
             return []
         spans = [m.span() for m in _WORD.finditer(text)]
         words = [_plain(text[a:b]) for a, b in spans]
         there = set(words)
-        likely = [n for n in likely if sum(w in there for w in self.templates[n]) >= self.least[n]]
+        likely = [n for n in likely if self.telling[n] <= there and sum(w in there for w in self.templates[n]) >= self.least[n]]
         places: dict[str, list[int]] = {}
-        wanted = {k for n in likely for k in self.keys[n]}
+        wanted = {k for n in likely for k in (*self.keys[n], *self.telling[n])}
         for i, w in enumerate(words):
             if w in wanted:
                 places.setdefault(w, []).append(i)
         notices = []
         for name in likely:
-            found = {self._notice(name, words, at, key) for key in self.keys[name] for at in places.get(key, ())}
+            # Every notice has all telling words, so the rarest of them here leads to all notices.
+            telling = sorted(self.telling[name], key=lambda k: (len(places[k]), k))[:1]
+            found = {self._notice(name, words, at, key) for key in telling or self.keys[name] for at in places.get(key, ())}
             notices += [(name, *f) for f in found if f]
         best: dict[str, tuple[int, int, int]] = {}
         for name, n, first, last in sorted(notices, key=lambda f: (-f[1], f[2], f[3])):
-            best.setdefault(name, (n, first, last))
+            inside = any(
+                set(self.templates[name]) < set(self.templates[other]) and a <= last and first <= b for other, _, a, b in notices
+            )
+            if not inside:
+                best.setdefault(name, (n, first, last))
         found = [(name, n / len(self.templates[name]), spans[a][0], spans[b][1]) for name, (n, a, b) in best.items()]
         return sorted(found, key=lambda f: (-f[1], -len(self.templates[f[0]]), f[0]))
 

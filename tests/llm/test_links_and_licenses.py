@@ -68,3 +68,14 @@ def test_notices_with_words_in_between():
     )
     assert licenses_in(header.format(3)) == ["GPL-3.0"]
     assert licenses_in("Some words before. " * 30 + header.format(3) + " Some words after." * 30) == ["GPL-3.0"]
+    assert licenses_in(header.format(2)) == []
+
+
+def test_words_that_tell_licences_apart():
+    assert licenses_in("Licensed under CC BY-NC 4.0.") == ["CC-BY-NC-4.0"]
+    assert licenses_in("Licensed under CC BY-SA 4.0.") == ["CC-BY-SA-4.0"]
+    assert licenses_in("Licensed under CC BY 4.0.") == ["CC-BY-4.0"]
+    both = "Images are licensed under CC BY-NC 4.0." + " More words." * 20 + " The text is licensed under CC BY 4.0."
+    assert sorted(licenses_in(both)) == ["CC-BY-4.0", "CC-BY-NC-4.0"]
+    assert licenses_in("licensed under the GNU General Public License, version 2") == []
+    assert licenses_in("licensed under the GNU General Public License, version 3.0") == ["GPL-3.0"]
