@@ -20,6 +20,8 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickscore.llm.lattice import PieceLattice, vocabulary
 from clickscore.llm.rows import read_documents
@@ -65,10 +67,15 @@ def _portions(texts: list[str]) -> Iterator[slice]:
     yield slice(start, len(texts))
 
 
-def decode(ids: list[int], path: str) -> str:
+@lru_cache(maxsize=1)
+def piece_bytes(path: str) -> dict[int, bytes]:
+    """The UTF-8 bytes that each id stands for."""
     plain, first_byte = vocabulary(path)
-    texts = {i: p.encode() for p, i in plain.items()}
-    return b"".join(texts[i] if i in texts else bytes([i - first_byte]) for i in ids).decode("utf-8", "surrogatepass")
+    return {first_byte + b: bytes([b]) for b in range(256)} | {i: p.encode() for p, i in plain.items()}
+
+
+def decode(ids: list[int], path: str) -> str:
+    return b"".join(map(piece_bytes(path).__getitem__, ids)).decode("utf-8", "surrogatepass")
 
 
 def sampled_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,6 +93,24 @@ def sampled_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", tex
     return rows.mapInPandas(run, f"id {kind}, n_pieces long, piece_ids array<int>").withColumnRenamed("id", id_col)
 
 
+def decoded_texts(encoded: DataFrame, model_path: str, ids_col: str = "piece_ids", text_col: str = "text") -> DataFrame:
+    """``encoded`` with the text of its piece ids in ``text_col``. Null ids have a null text.
+
+    Ids cut off within a character leave a replacement character there.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of = piece_bytes(model_path).__getitem__
+        for batch in batches:
+            texts = [None if ids is None else b"".join(map(of, ids.tolist())).decode("utf-8", "replace") for ids in batch[ids_col]]
+            yield batch.assign(**{text_col: texts})
+
+    columns = [c for c in encoded.columns if c != text_col]
+    schema = StructType([*(encoded.schema[c] for c in columns), StructField(text_col, StringType())])
+    return encoded.select(*(F.col(f"`{c}`") for c in columns)).mapInPandas(run, schema)
+
+
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A sampled segmentation of every document."""
-    return sampled_pieces(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    """A sampled segmentation of every document, and the SHA-256 of the text that it decodes to."""
+    model_path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    decoded = decoded_texts(sampled_pieces(read_documents(spark, tables_dir), model_path), model_path)
+    return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")

@@ -1,3 +1,4 @@
+import hashlib
 import math
 import os
 from collections import Counter
@@ -8,7 +9,7 @@ import pytest
 
 from clickscore.llm.lattice import PieceLattice
 from clickscore.llm.likelihood import score_documents
-from clickscore.llm.piece_sampling import decode, encode, ranked_lattice, sampled_pieces
+from clickscore.llm.piece_sampling import decode, decoded_texts, document_pieces, encode, ranked_lattice, sampled_pieces
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -58,6 +59,15 @@ def test_decoding_is_lossless(small_documents, docs_of):
     assert len({tuple(ids.tolist()) for ids in drawn}) > 5
 
 
+def test_tables_of_ids_are_decoded(spark, sf001, small_documents, docs_of):
+    texts = {1: "  a  b\n\n c ", 2: "日本語😀 é", 3: "", 4: "▁x <s>"}
+    encoded = sampled_pieces(docs_of([(i, t, "s") for i, t in texts.items()]), PATH)
+    assert {r.doc_id: r.text for r in decoded_texts(encoded, PATH).collect()} == texts
+    assert decoded_texts(encoded.selectExpr("doc_id", "CAST(NULL AS array<int>) AS piece_ids"), PATH).where("text IS NULL").count() == 4
+    found = {r.doc_id: r.text_sha256 for r in document_pieces(spark, sf001).collect()}
+    assert found == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in zip(small_documents.doc_id, small_documents.text)}
+
+
 def test_scores(docs_of):
     import zlib
 
