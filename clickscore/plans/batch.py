@@ -8,11 +8,15 @@ has a vector, group by (window, session) and score each group.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickscore.functions.events import clean_price, parse_event_time
+from clickscore.operators import drift, experiments, sessions
 from clickscore.operators.calibration import bucket_conversion as conversion
+from clickscore.operators.enrich import NORM_LOOKUP_MAX_ROWS, attach_vectors, bounded_broadcast
 from clickscore.operators.windows import score_windows
 from clickscore.plans import inputs
+from clickscore.sources.files import read_table
 
 
 def score_history(spark: SparkSession, tables_dir: str, version: str = "v1", profile: str = "demo",
@@ -40,3 +44,28 @@ def bucket_conversion(spark: SparkSession, tables_dir: str, version: str = "v1",
     )
     coeffs = inputs.coefficients(spark, tables_dir, version, profile)
     return conversion(events, inputs.norm_lookup(spark, tables_dir, version), coeffs)
+
+
+def drift_by_day(spark: SparkSession, tables_dir: str, version: str = "v1",
+                 threshold: float = drift.DEFAULT_THRESHOLD) -> DataFrame:
+    """How far each live day's session energy and cart value are from the training period."""
+    norms = inputs.norm_lookup(spark, tables_dir, version)
+
+    def features(events: DataFrame) -> DataFrame:
+        return drift.daily_features(attach_vectors(sessions.clean_history(events), norms))
+
+    return drift.drift_by_day(
+        features(inputs.history(spark, tables_dir)), features(read_table(spark, tables_dir, "live_events")), threshold
+    )
+
+
+def intervention_ab_test(spark: SparkSession, tables_dir: str, versions: tuple[str, str] = ("v1", "v2"),
+                         profile: str = "demo") -> DataFrame:
+    """Interventions and conversion of sessions scored by either of two model versions."""
+    sides = dict(zip(experiments.SIDES, versions))
+    norms = [inputs.norm_lookup(spark, tables_dir, v).withColumn("side", F.lit(s)) for s, v in sides.items()]
+    return experiments.compare_interventions(
+        sessions.clean_history(inputs.history(spark, tables_dir)),
+        bounded_broadcast(norms[0].unionByName(norms[1]), NORM_LOOKUP_MAX_ROWS),
+        {s: inputs.coefficients(spark, tables_dir, v, profile) for s, v in sides.items()},
+    )

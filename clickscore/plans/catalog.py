@@ -30,6 +30,8 @@ JOBS = {
     "batch_intent_scoring": batch.batch_intent_scoring,
     "daily_intent_scoring": batch.daily_intent_scoring,
     "bucket_conversion": batch.bucket_conversion,
+    "drift_by_day": batch.drift_by_day,
+    "intervention_ab_test": batch.intervention_ab_test,
     # landing lines: parsing, window scoring, quality
     "landing_json_parse": landing.landing_json_parse,
     "landing_type_drift": landing.landing_type_drift,
@@ -68,6 +70,7 @@ JOBS = {
     "fit_intent_model": training.fit_intent_model,
     "intent_model_auc": training.intent_model_auc,
     "train_job": training.train_job,
+    "outcome_model_update": training.outcome_model_update,
     # backfill through the landing stream
     "landing_backfill_export": backfill.landing_backfill_export,
     "history_backfill_scoring": backfill.history_backfill_scoring,

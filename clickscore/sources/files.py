@@ -37,6 +37,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the data files directly in a folder (or of the one file at ``path``), as Spark's readers see them."""
+    fs, jpath = hadoop_path(spark, path)
+    found = [s.getPath() for s in fs.listStatus(jpath) if s.isFile()]
+    return sorted(str(p.toString()) for p in found if not p.getName().startswith(("_", ".")))
+
+
+def first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a text file, which may be compressed; empty for an empty file."""
+    jvm = spark.sparkContext._jvm
+    fs, jpath = hadoop_path(spark, file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(jpath)
+    stream = fs.open(jpath)
+    try:
+        unpacked = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(unpacked, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return (line or "").removeprefix("\ufeff")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -54,18 +54,23 @@ def type_drift_flags(body: str = "body") -> dict:
     }
 
 
-def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                        with_file_name: bool = False) -> DataFrame:
     """Stream new JSON Lines files of the landing folder under the fixed schema.
 
     Files are taken oldest first by modification time; ``max_files_per_trigger``
     bounds a micro-batch. Files copied in with an old date are read too: their
     age has no limit, at the cost of remembering every file name. Each line is
     one row, blank and broken ones included, parsed like a table of lines.
+    ``with_file_name`` adds the name of each line's file as ``file_name``.
     """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return parse_landing_lines(reader.text(landing_dir), body="value", keep=())
+    lines = reader.text(landing_dir)
+    if with_file_name:
+        lines = lines.select("value", F.col("_metadata.file_name").alias("file_name"))
+    return parse_landing_lines(lines, body="value", keep=("file_name",))
 
 
 def export_landing_files(events: DataFrame, out_dir: str, rows_per_file: int = 1000,

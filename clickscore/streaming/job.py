@@ -57,7 +57,7 @@ class ScoringModel:
 LIVE_MAX_FILES_PER_TRIGGER = 1000
 
 
-def _lookups(model: ScoringModel) -> tuple[DataFrame, DataFrame]:
+def model_lookups(model: ScoringModel) -> tuple[DataFrame, DataFrame]:
     """The Silver and Gold lookups, cached: every micro-batch joins them again.
 
     Both pass a row-count bound before they are broadcast, so the cache is
@@ -79,7 +79,7 @@ def run_scoring_job(spark: SparkSession, landing_dir: str, lakehouse_root: str,
     ``state_partitions`` sets Gold's state partitions at its first start.
     """
     lake = Lakehouse(lakehouse_root.rstrip("/"))
-    silver_side, gold_side = _lookups(model)
+    silver_side, gold_side = model_lookups(model)
     bronze = start_bronze(spark, landing_dir, lake, "available_now", max_files_per_trigger)
     bronze.awaitTermination()
     _raise_if_failed(bronze)
@@ -104,7 +104,7 @@ def start_scoring_job(spark: SparkSession, landing_dir: str, lakehouse_root: str
                       state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start the three layers continuously; returns the running queries (Bronze first)."""
     lake = Lakehouse(lakehouse_root.rstrip("/"))
-    silver_side, gold_side = _lookups(model)
+    silver_side, gold_side = model_lookups(model)
     bronze = start_bronze(spark, landing_dir, lake, trigger, max_files_per_trigger)
     wait_for_commit_log(spark, lake.bronze)
     silver = start_silver(spark, lake, silver_side, trigger, watermark)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("event_history", "landing_lines", "product_vectors", "model_coeffs")
+TABLES = ("event_history", "landing_lines", "live_events", "product_vectors", "model_coeffs")
 
 
 def duck(tables_dir: str, sql: str):
