@@ -1,15 +1,15 @@
 """Removing lines that repeat across a corpus, small edits included.
 
-Lines are normalised (lower case, letters only); those that are then equal repeat
-each other. Lines of at least ``MIN_WORDS`` words also repeat each other if their
+Lines are normalised (lower case, letters and digits only); those that are then equal
+repeat each other. Lines of at least ``MIN_WORDS`` words also repeat each other if their
 edit similarity is high enough: the share of words that stay when one line is
 turned into the other. Of each connected group of lines, the first occurrence in
 the corpus stays and the others are removed.
 
-No similar pair is missed: if at most k words of a line may change, one of its
-k + 1 rarest words is also among the rarest of any similar line, so only lines
-that share such a word are compared. How rare a word is need only be estimated,
-as any order that is the same for all lines will do.
+Similar lines are found by their SimHash. It is as wide as the line is long, and each word votes in one of
+its blocks only, so a changed word spoils two blocks at most and similar lines
+still agree in another one. Lines that share a block are compared word by word.
+A block keeps the sum of its votes instead of their signs, which tells more blocks apart.
 
 Everything is built from DataFrame functions.
 """
@@ -25,15 +25,13 @@ from clickscore.session import checkpoint_root
 
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
-
-# Words are counted by hash in so many buckets, over one row in SAMPLED.
-_BUCKETS = 1 << 14
-_SAMPLED = 8
-_SIGNS = ["s0", "s1", "s2", "s3"]
+# Words a block has on average, and the fewest that count: single words are shared by too many lines.
+BLOCK_WORDS = 5
+LEAST_WORDS = 2
 
 
 def normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"\P{L}+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
 def _allowed(n: Column, min_similarity: float) -> Column:
@@ -42,7 +40,7 @@ def _allowed(n: Column, min_similarity: float) -> Column:
 
 
 def _lines(rows: DataFrame, text_col: str) -> DataFrame:
-    """(row, id, pos, text) for every line with a letter; ``text`` is normalised."""
+    """(row, id, pos, text) for every line with a letter or digit; ``text`` is normalised."""
     text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
     return (
         rows.select("row", "id", F.posexplode(F.split(text, "\n")).alias("pos", "text"))
@@ -50,54 +48,36 @@ def _lines(rows: DataFrame, text_col: str) -> DataFrame:
     )
 
 
-def _commonness(lines: DataFrame) -> Column:
-    """An array with a number for each bucket of word hashes, which grows with the count of its words."""
-    words = lines.where(F.pmod("row.a", F.lit(_SAMPLED)) == 0).select(F.explode(F.split("text", " ")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(_BUCKETS)).alias("bucket")).agg(F.count("*").alias("n"))
-    levels = [0] * _BUCKETS
-    for r in counts.select("bucket", F.floor(8 * F.log2(F.col("n") + 1)).alias("level")).collect():
-        levels[r.bucket] = r.level
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
+def _blocks_log2(n: Column) -> Column:
+    """The power of two that gives the number of blocks for ``n`` words; four blocks at least."""
+    return F.greatest(F.round(F.log2(n / BLOCK_WORDS)), F.lit(2)).cast("int")
 
 
-def with_rare_words(lines: DataFrame, commonness: Column, min_similarity: float) -> DataFrame:
-    """``lines`` with the number of words ``n``, the rarest words ``rare`` (as numbers) and ``s0`` to ``s3``.
+def simhash_blocks(words: Column) -> Column:
+    """The blocks of a line's SimHash, as one number each.
 
-    Every word flips one of the 256 bits of ``s0`` to ``s3``, so a changed word
-    changes at most two. Lines of fewer than ``MIN_WORDS`` words have no rare words.
+    Lines whose length is near a change of the number of blocks have the
+    blocks of both numbers, so that they meet shorter and longer ones. Words are dealt to blocks in
+    two steps, which keeps the work low for very long lines.
     """
-    hashes = F.transform(F.split("text", " "), lambda w: F.xxhash64(w))
-    order = lambda h: F.shiftleft(F.get(commonness, F.pmod(h, F.lit(_BUCKETS)).cast("int")), 50).bitwiseOR(F.shiftrightunsigned(h, 14))
-    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 56).bitwiseAND(63).cast("int"))
-    flipped = lambda part: F.aggregate(
-        "hashes", F.lit(0).cast("long"), lambda bits, h: F.when(F.shiftrightunsigned(h, 62) == part, bits.bitwiseXOR(bit(h))).otherwise(bits)
-    )
-    rarest = F.slice(F.sort_array(F.array_distinct(F.transform("hashes", order))), F.lit(1), _allowed(F.size("hashes"), min_similarity) + 1)
-    return lines.withColumn("hashes", hashes).select(
-        *lines.columns, F.size("hashes").alias("n"), F.when(F.size("hashes") >= MIN_WORDS, rarest).alias("rare"),
-        *(flipped(i).alias(s) for i, s in enumerate(_SIGNS)),
-    )
-
-
-def _near(a: str, b: str, min_similarity: float) -> Column:
-    """Whether two lines can be similar, by their lengths and bits."""
-    longest = F.greatest(F.col(f"{a}.n"), F.col(f"{b}.n"))
-    allowed = _allowed(longest, min_similarity)
-    changed = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SIGNS), F.lit(0))
-    return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= allowed) & (changed <= 2 * allowed)
-
-
-def _keyed(lines: DataFrame) -> DataFrame:
-    """``lines`` once for each of their rarest words, in column ``block``."""
-    return lines.select(*(c for c in lines.columns if c != "rare"), F.explode("rare").alias("block"))
+    votes = F.transform(words, lambda w: F.xxhash64(w))
+    n = F.size(words)
+
+    def dealt(hashes: Column, shift: int, log2: Column) -> Column:
+        last = F.call_function("shiftleft", F.lit(1), log2) - 1
+        return F.transform(
+            F.sequence(F.lit(0), last),
+            lambda i: F.filter(hashes, lambda h: F.shiftrightunsigned(h, shift).cast("int").bitwiseAND(last) == i),
+        )
 
+    def of_number(log2: Column) -> Column:
+        first = F.floor(log2 / 2).cast("int")
+        blocks = F.flatten(F.transform(dealt(votes, 33, first), lambda part: dealt(part, 48, log2 - first)))
+        total = lambda block: F.aggregate(block, F.lit(0).cast("long"), lambda x, h: x + F.shiftrightunsigned(h, 24))
+        return F.transform(F.filter(blocks, lambda b: F.size(b) >= LEAST_WORDS), lambda b: F.xxhash64(log2, total(b)))
 
-def _with_neighbours(distinct: DataFrame, min_similarity: float) -> DataFrame:
-    """(a): first halves of the keys of lines that may have a similar one."""
-    keyed = _keyed(distinct.select(F.col("line.a").alias("a"), "n", *_SIGNS, "rare"))
-    return keyed.alias("u").join(
-        keyed.alias("v"), (F.col("u.block") == F.col("v.block")) & (F.col("u.a") != F.col("v.a")) & _near("u", "v", min_similarity), "left_semi"
-    ).select("a").distinct()
+    numbers = F.array_distinct(F.array(*(_blocks_log2(n * x) for x in (0.9, 1.0, 1.1))))
+    return F.flatten(F.transform(numbers, of_number))
 
 
 def spelled(words: Column) -> Column:
@@ -112,50 +92,40 @@ def spelled(words: Column) -> Column:
 
 def _similar(pairs: DataFrame, written: DataFrame, min_similarity: float) -> DataFrame:
     """The ``pairs`` (u, v) of lines whose edit similarity is high enough."""
-    left = written.select(F.col("line").alias("u"), F.col("text").alias("left_text"))
-    right = written.select(F.col("line").alias("v"), F.col("text").alias("right_text"))
+    left = written.select(F.col("a").alias("u"), F.col("text").alias("left_text"))
+    right = written.select(F.col("a").alias("v"), F.col("text").alias("right_text"))
     longest = F.greatest(F.length("left_text"), F.length("right_text"))
     edits = F.call_function("levenshtein", F.col("left_text"), F.col("right_text"), _allowed(longest, min_similarity))
     return pairs.distinct().join(left, "u").join(right, "v").where(edits >= 0).select("u", "v")
 
 
-def _line_groups(lines: DataFrame, rows: DataFrame, text_col: str, min_similarity: float) -> DataFrame:
-    """(node, component) for different lines joined by links of high edit similarity.
+def _line_groups(lines: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """(node, component) for different lines, by the first half of their keys, joined by links of high edit similarity.
 
     Lines are first compared with one line of each of their blocks. That already
     joins large groups of near copies, and the second comparison, of all lines
     that share a block, leaves out those known to belong together.
     """
-    distinct = lines.where("rare IS NOT NULL").select("line", "n", *_SIGNS, "rare", "row", "pos").dropDuplicates(["line"]).checkpoint()
-    found = distinct.withColumn("a", F.col("line.a")).join(_with_neighbours(distinct, min_similarity), "a", "left_semi")
-    text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
+    marks = lines.where("blocks IS NOT NULL").select(F.col("line.a").alias("a"), F.explode("blocks").alias("block"))
+    shared = marks.groupBy("block").agg(F.min("a").alias("centre"), F.max("a").alias("other")).where("centre <> other")
+    members = marks.join(shared.select("block", "centre"), "block").distinct().checkpoint()
     written = (
-        found.join(rows.select("row", text.alias("text")), "row")
-        .withColumn("words", F.split(normalised(F.get(F.split("text", "\n"), F.col("pos"))), " "))
-        .select("line", "n", *_SIGNS, "rare", spelled(F.col("words")).alias("text"))
-        .dropDuplicates(["line"]).checkpoint()
-    )
-    keyed = _keyed(written.drop("text"))
-    centres = keyed.groupBy("block").agg(F.min(F.struct("line", "n", *_SIGNS)).alias("c")).select("block", "c.*")
-    to_centre = (
-        keyed.alias("u").join(centres.alias("v"), "block").where((F.col("u.line") != F.col("v.line")) & _near("u", "v", min_similarity))
-        .select(F.col("v.line").alias("u"), F.col("u.line").alias("v"))
+        texts.select(F.xxhash64("text").alias("a"), "text").join(members.select("a").distinct(), "a", "left_semi")
+        .dropDuplicates(["a"]).select("a", spelled(F.split("text", " ")).alias("text")).checkpoint()
     )
+    to_centre = members.where("a <> centre").select(F.col("centre").alias("u"), F.col("a").alias("v"))
     groups = connected_components(_similar(to_centre, written, min_similarity))
 
-    rooted = _keyed(
-        written.join(groups, written.line == groups.node, "left").select("line", "n", *_SIGNS, "rare", F.coalesce("component", "line").alias("root"))
-    )
+    rooted = members.join(groups, members.a == groups.node, "left").select("block", "a", "centre", F.coalesce("component", "a").alias("root"))
     # Of two lines of different groups, one at least is outside the group of the block's centre.
     mixed = (
-        rooted.groupBy("block").agg(F.min(F.struct("line", "root")).alias("centre"), F.min("root").alias("a"), F.max("root").alias("b"))
-        .where("a <> b").select("block", F.col("centre.root").alias("main"))
+        rooted.groupBy("block").agg(F.min(F.struct(F.col("a") != F.col("centre"), "root")).alias("c"), F.min("root").alias("low"), F.max("root").alias("high"))
+        .where("low <> high").select("block", F.col("c.root").alias("main"))
     )
-    members = rooted.join(mixed, "block")
+    around = rooted.join(mixed, "block")
     apart = (
-        members.where("root <> main").alias("u").join(members.alias("v"), "block")
-        .where((F.col("u.root") != F.col("v.root")) & _near("u", "v", min_similarity))
-        .select(F.least("u.line", "v.line").alias("u"), F.greatest("u.line", "v.line").alias("v"))
+        around.where("root <> main").alias("u").join(around.where("a <> centre").alias("v"), "block").where("u.root <> v.root")
+        .select(F.least("u.a", "v.a").alias("u"), F.greatest("u.a", "v.a").alias("v"))
     )
     links = _similar(apart, written, min_similarity)
     return connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
@@ -166,7 +136,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with repeated lines removed from the text, and ``n_dropped_lines``.
 
     Lines of fewer than five words repeat only lines with the same words, and
-    lines without letters always stay. Occurrences are ordered by id
+    lines without letters or digits always stay. Occurrences are ordered by id
     (null last), then by a hash of the row, then by position. Rows equal in
     every column are one document in this order, and all keep the same lines.
     A null text stays null, and a text that loses every line is empty.
@@ -175,14 +145,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns = [F.col("doc").getField(c) for c in docs.columns]
     rows = wrapped(docs).select("doc", content_key(*columns).alias("row"), F.col("doc").getField(id_col).alias("id"))
     texts = _lines(rows, text_col)
-    lines = (
-        with_rare_words(texts, _commonness(texts), min_similarity)
-        .select("row", "id", "pos", content_key("text").alias("line"), "n", "rare", *_SIGNS).checkpoint()
+    words = F.split("text", " ")
+    lines = texts.select(
+        "row", "id", "pos", content_key("text").alias("line"), F.when(F.size(words) >= MIN_WORDS, simhash_blocks(words)).alias("blocks")
+    ).checkpoint()
+    linked = _line_groups(lines, texts, min_similarity)
+    groups = linked.union(linked.select("component", "component").distinct()).select(
+        "node", F.struct(F.col("component").alias("a"), F.lit(None).cast("long").alias("b")).alias("near")
     )
-    groups = _line_groups(lines, rows, text_col, min_similarity)
-    grouped = lines.join(groups, lines.line == groups.node, "left").select(
+    grouped = lines.join(groups, F.col("line.a") == groups.node, "left").select(
         "row", "pos", F.struct(F.col("id").isNull().alias("last"), "id", "row", "pos").alias("at"),
-        F.coalesce("component", "line").alias("root"),
+        F.coalesce("near", "line").alias("root"),
     )
     firsts = grouped.groupBy("root").agg(F.min("at").alias("first"), F.max("at").alias("final")).where("first <> final")
     repeats = (

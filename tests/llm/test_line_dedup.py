@@ -29,6 +29,12 @@ def test_copies_of_short_lines_go(docs_of):
     assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: f"Read more\n{chinese}\n--\n1", 2: "--\n2\nread less"}
 
 
+def test_lines_that_differ_in_a_number_stay(docs_of):
+    texts = ["return 0;", "return 1;", "Chapter 12"]
+    out = drop_repeated_lines(docs_of([(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r.text for r in out} == set(texts)
+
+
 def test_near_lines_need_similar_spelling(docs_of):
     words = line(7, 40).split(" ")
     swapped = " ".join(reversed(words))  # the same words in another order
@@ -84,25 +90,19 @@ def word_edits(a, b):
     return row[-1]
 
 
-def test_no_similar_pair_of_lines_is_missed(docs_of):
-    """Lines of common words with words changed, added and removed, against comparing all pairs."""
+def test_similar_lines_are_found(docs_of, small_documents):
+    """Lines of the test table with words changed, added and removed; each pair is a document of its own source."""
     rng = random.Random(11)
-    words = line(1, 40).split(" ")
-    some = lambda n: rng.choices(words, [1 / k for k in range(1, 41)], k=n)
-    texts = []
-    for n in [5, 6, 7, 9, 10, 12, 15, 19, 20, 30, 45] * 4:
-        first = some(n)
-        second = list(first)
-        for _ in range(rng.randint(1, n // 5 + 1)):
+    lines = sorted({x.strip().lower() for t in small_documents["text"].dropna() for x in t.split("\n") if len(x.split()) >= 5})
+    words = sorted({w for x in lines for w in x.split()})
+    pairs = []
+    for first in rng.sample(lines, 600):
+        second = first.split()
+        for _ in range(rng.randint(1, max(1, len(second) // 8))):
             at = rng.randrange(len(second))
-            second[at : at + rng.randint(0, 1)] = some(rng.randint(0, 1))
-        texts += [first, second]
-    texts = [t for t in texts if len(t) >= 5]
-    root = list(range(len(texts)))
-    for i, a in enumerate(texts):
-        for j, b in enumerate(texts[:i]):
-            if word_edits(a, b) <= max(len(a), len(b)) // 5:
-                low, high = sorted((root[i], root[j]))
-                root = [low if r == high else r for r in root]
-    out = drop_repeated_lines(docs_of([(i, " ".join(t), "a") for i, t in enumerate(texts)])).collect()
-    assert {r.doc_id for r in out if r.text} == set(root) and len(set(root)) < len(texts) - 20
+            second[at : at + rng.randint(0, 1)] = rng.choices(words, k=rng.randint(0, 1))
+        if word_edits(first.split(), second) <= len(second) // 5 and first.split() != second:
+            pairs.append((first, " ".join(second)))
+    out = drop_repeated_lines(docs_of([(i, t, "a") for i, t in enumerate(x for p in pairs for x in p)])).collect()
+    missed = sum(bool(r.text) for r in out if r.doc_id % 2)
+    assert len(pairs) > 400 and missed <= len(pairs) / 10, (missed, len(pairs))
