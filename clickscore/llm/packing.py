@@ -166,8 +166,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
             )
 
     pieces = tokenised_pieces(docs, tokenizer_path, capacity, id_col, text_col)
-    # The total order makes a repeated task give the same sequences.
-    dealt = pieces.repartition("a", "b", "piece").sortWithinPartitions(F.desc("length"), "a", "b", "piece")
+    # Ordered by content, so that a repeated task gives the same sequences. Lengths come mixed: short pieces are at
+    # hand to fill the sequences of long ones before those are closed, however many pieces a task has.
+    dealt = pieces.repartition("a", "b", "piece").sortWithinPartitions("a", "b", "piece")
     kind = docs.schema[id_col].dataType.simpleString()
     packed = dealt.mapInPandas(
         pack, f"id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"

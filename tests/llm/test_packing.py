@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from clickscore.llm.packing import BestFit, pack_documents, packed_documents
+from clickscore.llm.packing import OPEN_SEQUENCES, BestFit, pack_documents, packed_documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -54,3 +54,34 @@ def test_best_fit_keeps_to_its_bins():
         assert packer.open <= 4
     best = BestFit(10, 4)
     assert [best.place(n) for n in (5, 7, 3, 5, 10)] == [(0, 0), (1, 0), (1, 7), (0, 5), (2, 0)]
+
+
+def test_packing_stays_tight_in_large_tasks():
+    """Mostly short pieces and some full ones, many more than there are open sequences."""
+    rng = random.Random(2)
+    lengths = [min(2048, int(rng.lognormvariate(5.5, 1.3)) + 1) for _ in range(400_000)]
+    packer = BestFit(2048, OPEN_SEQUENCES)
+    for n in lengths:
+        packer.place(n)
+    assert packer.made <= 1.02 * sum(lengths) / 2048
+
+
+def test_best_fit_is_chosen_and_the_fullest_closes():
+    """Against a plain search through all open bins."""
+    rng, packer, free = random.Random(3), BestFit(50, 6), {}
+    for _ in range(3000):
+        n = rng.randint(1, 50)
+        fitting = [b for b in free if free[b] >= n]
+        number, offset = packer.place(n)
+        if fitting:
+            assert free[number] == min(free[b] for b in fitting) and offset == 50 - free[number]
+        else:
+            assert number not in free and offset == 0
+            if len(free) == 6:
+                least = min(free.values())
+                closed = [b for b in free if free[b] == least]
+                del free[next(b for b in closed if b not in packer.bins.get(least, []))]
+            free[number] = 50
+        free[number] -= n
+        if not free[number]:
+            del free[number]
