@@ -16,7 +16,9 @@ from clickscore.session import checkpoint_root
 
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 DAMPING = 0.85
-ROUNDS = 10
+# Scores have settled when a few more rounds move less than this share of all trust and reach no further host.
+TOLERANCE = 1e-3
+_ROUNDS_BETWEEN = 5
 MIN_TRUST_SHARE = 0.5
 
 _LINK = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -45,8 +47,11 @@ def _host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def host_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """(host, trust, distrust) from links (src, dst) and seeds (host, trust, distrust)."""
+def host_trust(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
+    """(host, trust, distrust) from links (src, dst) and seeds (host, trust, distrust).
+
+    Runs until the scores have settled and every host that links lead to is reached.
+    """
     checkpoint_root(links.sparkSession)
     links = links.checkpoint()
     out = links.groupBy("src").agg((1 / F.count("*")).alias("w"))
@@ -59,16 +64,22 @@ def host_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping
     )
     total = seeds.agg(F.sum("trust"), F.sum("distrust")).first()
     start = seeds.select("host", (F.col("trust") / (total[0] or 1)).alias("trust"), (F.col("distrust") / (total[1] or 1)).alias("distrust")).checkpoint()
-    scores = start
-    for number in range(1, rounds + 1):
-        moved = scores.join(flows, "host").select(
-            F.col("to").alias("host"), (damping * F.col("trust") * F.col("t")).alias("trust"), (damping * F.col("distrust") * F.col("d")).alias("distrust")
-        )
-        kept = start.select("host", ((1 - damping) * F.col("trust")).alias("trust"), ((1 - damping) * F.col("distrust")).alias("distrust"))
-        scores = moved.union(kept).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if number % 5 == 0:
-            scores = scores.checkpoint()
-    return scores
+    kept = start.select("host", ((1 - damping) * F.col("trust")).alias("trust"), ((1 - damping) * F.col("distrust")).alias("distrust"))
+    scores, reached = start, None
+    while True:
+        before = scores
+        for _ in range(_ROUNDS_BETWEEN):
+            moved = scores.join(flows, "host").select(
+                F.col("to").alias("host"), (damping * F.col("trust") * F.col("t")).alias("trust"), (damping * F.col("distrust") * F.col("d")).alias("distrust")
+            )
+            scores = moved.union(kept).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        scores = scores.checkpoint()
+        change = scores.union(before.select("host", -F.col("trust"), -F.col("distrust"))).groupBy("host").agg(
+            F.abs(F.sum("trust")).alias("trust"), F.abs(F.sum("distrust")).alias("distrust")
+        ).agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0]
+        known, reached = reached, scores.agg(F.count_if(F.col("trust") > 0), F.count_if(F.col("distrust") > 0)).first()
+        if reached == known and (change or 0) <= tolerance:
+            return scores
 
 
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str]] = RULES, id_col: str = "page_id", url_col: str = "url",

@@ -32,14 +32,14 @@ def test_scores_match_a_plain_iteration(spark):
     into = lambda h: sum(t == h for _, t in links)
     start = {h: (seeds.get(h, (0, 0))[0] / 1.5, seeds.get(h, (0, 0))[1] / 2) for h in "abcd"}
     now = start
-    for _ in range(10):
+    for _ in range(200):
         now = {h: (
             0.15 * start[h][0] + 0.85 * sum(now[s][0] / out(s) for s, t in links if t == h),
             0.15 * start[h][1] + 0.85 * sum(now[t][1] / into(t) for s, t in links if s == h),
         ) for h in "abcd"}
     found = host_trust(
         spark.createDataFrame(links, "src string, dst string"),
-        spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"),
+        spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"), tolerance=1e-9,
     ).collect()
     assert {r.host: (r.trust, r.distrust) for r in found} == {h: pytest.approx(v) for h, v in now.items()}
 
@@ -79,3 +79,11 @@ def test_words_that_tell_licences_apart():
     assert sorted(licenses_in(both)) == ["CC-BY-4.0", "CC-BY-NC-4.0"]
     assert licenses_in("licensed under the GNU General Public License, version 2") == []
     assert licenses_in("licensed under the GNU General Public License, version 3.0") == ["GPL-3.0"]
+
+
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}") for i in range(30)], "src string, dst string")
+    seeds = spark.createDataFrame([("h0", 1.0, 0.0), ("h30", 0.0, 1.0)], "host string, trust double, distrust double")
+    scores = {r.host: r for r in host_trust(links, seeds).collect()}
+    assert len(scores) == 31 and scores["h30"].trust > 0 and scores["h0"].distrust > 0
+    assert abs(scores["h5"].trust / scores["h0"].trust - 0.85**5) < 1e-9
