@@ -32,18 +32,22 @@ class Lattice:
         Returns (entry, symbol), in the order of the entries and of their pieces.
         """
         end = np.repeat(np.arange(len(self._first) - 1), np.diff(self._first))
-        share = np.exp(self._marginals[self._start] + self._log - self._marginals[end])
-        sums = np.concatenate([[0.0], share.cumsum()])
+        sums = np.exp(self._marginals[self._start] + self._log - self._marginals[end])
+        # Summed within each node, so that a word's draws don't depend on the other words.
+        steps = np.diff(self._first)
+        for k in range(1, steps.max(initial=0)):
+            at = self._first[:-1][steps > k] + k
+            sums[at] += sums[at - 1]
         node, entry = self.last[words], np.arange(len(words))
         entries, symbols = [entry[:0]], [self._symbol[:0]]
         while len(node):
             low, high = self._first[node], self._first[node + 1]
-            drawn = sums[low] + uniform(seeds[entry], len(symbols)) * (sums[high] - sums[low])
+            drawn = uniform(seeds[entry], len(symbols)) * sums[high - 1]
             step = high - 1  # the longest piece, mostly the likeliest
-            above = np.flatnonzero((sums[step] > drawn) & (step > low))
+            above = np.flatnonzero((sums[step - 1] > drawn) & (step > low))
             while len(above):
                 step[above] -= 1
-                above = above[(sums[step[above]] > drawn[above]) & (step[above] > low[above])]
+                above = above[(sums[step[above] - 1] > drawn[above]) & (step[above] > low[above])]
             entries.append(entry)
             symbols.append(self._symbol[step])
             node = self._start[step]

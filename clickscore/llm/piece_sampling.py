@@ -9,6 +9,7 @@ vocabulary are kept, as pieces or as bytes, so decoding gives back the text.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import re
@@ -27,8 +28,8 @@ from clickscore.llm.lattice import PieceLattice, vocabulary
 from clickscore.llm.rows import read_documents
 
 MODEL = "piece_bpe_32k.model"
-_WORDS = re.compile(r" ?[^ \n]{1,40}|[ \n]")
-_PORTION = 1_000_000
+_WORDS = re.compile(r" ?[^ \n]+|[ \n]")
+_PORTION = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -79,18 +80,22 @@ def decode(ids: list[int], path: str) -> str:
 
 
 def sampled_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_pieces, piece_ids), one row per row of ``docs``. Null and empty texts have no pieces."""
+    """(id, n_pieces, piece_ids, text_sha256), one row per row of ``docs``. Null and empty texts have no pieces.
+
+    ``text_sha256`` is of the text that the pieces decode to, as UTF-8 in lowercase hex.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice = ranked_lattice(model_path)
+        lattice, spelling = ranked_lattice(model_path), piece_bytes(model_path).__getitem__
         for batch in batches:
             for own in _portions(batch["text"].tolist()):
                 part = batch.iloc[own]
                 ids = encode(part["text"].tolist(), part["key"].tolist(), lattice)
-                yield pd.DataFrame({"id": part["id"], "n_pieces": [len(i) for i in ids], "piece_ids": ids})
+                hashes = [hashlib.sha256(b"".join(map(spelling, i.tolist()))).hexdigest() for i in ids]
+                yield pd.DataFrame({"id": part["id"], "n_pieces": [len(i) for i in ids], "piece_ids": ids, "text_sha256": hashes})
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.selectExpr(f"`{id_col}` AS id", f"coalesce(CAST(`{id_col}` AS STRING), '') AS key", f"coalesce(`{text_col}`, '') AS text")
-    return rows.mapInPandas(run, f"id {kind}, n_pieces long, piece_ids array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInPandas(run, f"id {kind}, n_pieces long, piece_ids array<int>, text_sha256 string").withColumnRenamed("id", id_col)
 
 
 def decoded_texts(encoded: DataFrame, model_path: str, ids_col: str = "piece_ids", text_col: str = "text") -> DataFrame:
@@ -112,5 +117,4 @@ def decoded_texts(encoded: DataFrame, model_path: str, ids_col: str = "piece_ids
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and the SHA-256 of the text that it decodes to."""
     model_path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    decoded = decoded_texts(sampled_pieces(read_documents(spark, tables_dir), model_path), model_path)
-    return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+    return sampled_pieces(read_documents(spark, tables_dir), model_path)
