@@ -102,9 +102,9 @@ def _similar(pairs: DataFrame, written: DataFrame, min_similarity: float) -> Dat
 def _line_groups(lines: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """(node, component) for different lines, by the first half of their keys, joined by links of high edit similarity.
 
-    Lines are first compared with one line of each of their blocks. That already
-    joins large groups of near copies, and the second comparison, of all lines
-    that share a block, leaves out those known to belong together.
+    Lines are first compared with one line of each of their blocks, and those similar to the same
+    line belong together. The second comparison, of all lines that share a
+    block, leaves out such pairs, so large groups of near copies stay cheap.
     """
     marks = lines.where("blocks IS NOT NULL").select(F.col("line.a").alias("a"), F.explode("blocks").alias("block"))
     shared = marks.groupBy("block").agg(F.min("a").alias("centre"), F.max("a").alias("other")).where("centre <> other")
@@ -114,9 +114,10 @@ def _line_groups(lines: DataFrame, texts: DataFrame, min_similarity: float) -> D
         .dropDuplicates(["a"]).select("a", spelled(F.split("text", " ")).alias("text")).checkpoint()
     )
     to_centre = members.where("a <> centre").select(F.col("centre").alias("u"), F.col("a").alias("v"))
-    groups = connected_components(_similar(to_centre, written, min_similarity))
+    direct = _similar(to_centre, written, min_similarity).checkpoint()
 
-    rooted = members.join(groups, members.a == groups.node, "left").select("block", "a", "centre", F.coalesce("component", "a").alias("root"))
+    nearest = direct.groupBy("v").agg(F.min("u").alias("near"))
+    rooted = members.join(nearest, members.a == nearest.v, "left").select("block", "a", "centre", F.coalesce("near", "a").alias("root"))
     # Of two lines of different groups, one at least is outside the group of the block's centre.
     mixed = (
         rooted.groupBy("block").agg(F.min(F.struct(F.col("a") != F.col("centre"), "root")).alias("c"), F.min("root").alias("low"), F.max("root").alias("high"))
@@ -124,11 +125,10 @@ def _line_groups(lines: DataFrame, texts: DataFrame, min_similarity: float) -> D
     )
     around = rooted.join(mixed, "block")
     apart = (
-        around.where("root <> main").alias("u").join(around.where("a <> centre").alias("v"), "block").where("u.root <> v.root")
+        around.where("root <> main").alias("u").join(around.alias("v"), "block").where("u.root <> v.root")
         .select(F.least("u.a", "v.a").alias("u"), F.greatest("u.a", "v.a").alias("v"))
     )
-    links = _similar(apart, written, min_similarity)
-    return connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
+    return connected_components(direct.union(_similar(apart, written, min_similarity)))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
