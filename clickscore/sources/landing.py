@@ -9,7 +9,7 @@ raw lines parses exactly as the files do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,11 +22,17 @@ _PARSE_OPTIONS = {
     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 }
 
-# Raw-text patterns for writer type drift. A key must follow '{' or ',' so a
-# quoted name inside another string value (where quotes are escaped) is not
-# taken for a field.
-_FLOAT_MARK = r'[{,]\s*"product_id"\s*:\s*-?\d+(\.\d*|(\.\d*)?[eE][+-]?\d+)\s*[,}]'
-_TEXT_PRICE = r'[{,]\s*"price"\s*:\s*"'
+
+def is_json(body: str) -> Column:
+    """Whether a line is exactly one JSON value: text after it, or a blank line, is not.
+
+    Spark's functions stop reading at the end of the first value, so the line is counted as
+    an item of an array, alone and before another item.
+    """
+    def items(after: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit(after)))
+
+    return F.coalesce((items("]") == 1) & (items(",0]") == 2), F.lit(False))
 
 
 def parse_landing_lines(lines: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_name", "line_no"),
@@ -34,23 +40,35 @@ def parse_landing_lines(lines: DataFrame, body: str = "body", keep: tuple[str, .
     """Parse a table of raw landing lines under the five-field schema.
 
     Keeps the ``keep`` columns (the line's origin) and adds the five text
-    fields. With ``with_malformed`` a boolean ``malformed`` column tells lines
-    that are not valid JSON.
+    fields, all null unless the line is a JSON object. With ``with_malformed`` a boolean
+    ``malformed`` column tells lines that are not valid JSON; numbers, null and arrays are valid.
     """
     keep_cols = [k for k in keep if k in lines.columns]
-    parsed = lines.select(*keep_cols, F.from_json(F.col(body), _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j"))
-    cols = [F.col(k) for k in keep_cols] + [F.col(f"_j.{n}").alias(n) for n in RAW_EVENT_FIELDS]
+    parsed = lines.select(
+        *keep_cols, F.from_json(F.col(body), _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j"), is_json(body).alias("_valid"),
+        F.coalesce(F.col(body).rlike(r"^\s*\{"), F.lit(False)).alias("_object"),
+    )
+    broken = ~F.col("_valid") | (F.col("_object") & F.col(f"_j.{CORRUPT_COL}").isNotNull())
+    read = F.col("_object") & ~broken
+    cols = [F.col(k) for k in keep_cols] + [F.when(read, F.col(f"_j.{n}")).alias(n) for n in RAW_EVENT_FIELDS]
     if with_malformed:
-        cols.append(F.col(f"_j.{CORRUPT_COL}").isNotNull().alias("malformed"))
+        cols.append(broken.alias("malformed"))
     return parsed.select(*cols)
 
 
 def type_drift_flags(body: str = "body") -> dict:
-    """Column flags for a raw line: float-written product id, text price."""
-    b = F.col(body)
+    """Column flags for a raw line: product id written as a number with a point or exponent, price as text.
+
+    Only the event's own fields count, not those of objects inside it.
+    """
+    def written_as(field: str, types: str) -> Column:
+        value = F.try_variant_get(F.try_parse_json(F.col(body)), f"$.{field}", "variant")
+        return F.coalesce(F.schema_of_variant(value).rlike(f"^({types})"), F.lit(False))
+
+    digits = F.get_json_object(F.col(body), "$.product_id")
     return {
-        "float_product_id": b.rlike(_FLOAT_MARK),
-        "text_price": b.rlike(_TEXT_PRICE),
+        "float_product_id": written_as("product_id", "DECIMAL|DOUBLE|FLOAT|BIGINT") & digits.rlike("[.eE]"),
+        "text_price": written_as("price", "STRING"),
     }
 
 
