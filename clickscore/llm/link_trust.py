@@ -17,7 +17,7 @@ from clickscore.session import checkpoint_root
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 DAMPING = 0.85
 # Scores have settled when a few more rounds move less than this share of all trust and reach no further host.
-TOLERANCE = 1e-3
+TOLERANCE = 1e-2
 _ROUNDS_BETWEEN = 5
 MIN_TRUST_SHARE = 0.5
 
