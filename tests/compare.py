@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
@@ -14,7 +15,7 @@ TABLES = ("event_history", "landing_lines", "live_events", "product_vectors", "m
 def duck(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in filter(lambda t: Path(tables_dir, f"{t}.parquet").exists(), TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
