@@ -11,16 +11,21 @@ its blocks only, so a changed word spoils two blocks at most and similar lines
 still agree in another one. Lines that share a block are compared word by word.
 A block keeps the sum of its votes instead of their signs, which tells more blocks apart.
 
+Before that, their lengths and 128 bits that tell which words a line holds an odd number of times rule out most
+pairs that only share common words; neither test can rule out a similar pair.
+
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscore.llm.components import connected_components
 from clickscore.llm.rows import content_key, read_documents, unwrapped, wrapped
+from clickscore.operators.enrich import bounded_broadcast
 from clickscore.session import checkpoint_root
 
 MIN_WORDS = 5
@@ -28,6 +33,8 @@ MIN_SIMILARITY = 0.8
 # Words a block has on average, and the fewest that count: single words are shared by too many lines.
 BLOCK_WORDS = 5
 LEAST_WORDS = 2
+# Tables of up to this many narrow rows are sent to every executor; larger ones are joined by a shuffle.
+LOOKUP_MAX_ROWS = 2_000_000
 
 
 def normalised(line: Column) -> Column:
@@ -48,36 +55,34 @@ def _lines(rows: DataFrame, text_col: str) -> DataFrame:
     )
 
 
-def _blocks_log2(n: Column) -> Column:
-    """The power of two that gives the number of blocks for ``n`` words; four blocks at least."""
-    return F.greatest(F.round(F.log2(n / BLOCK_WORDS)), F.lit(2)).cast("int")
-
-
-def simhash_blocks(words: Column) -> Column:
-    """The blocks of a line's SimHash, as one number each.
+def _numbers_of_blocks(n: Column) -> Column:
+    """The powers of two that give the numbers of blocks for ``n`` words; four blocks at least.
 
-    Lines whose length is near a change of the number of blocks have the
-    blocks of both numbers, so that they meet shorter and longer ones. Words are dealt to blocks in
-    two steps, which keeps the work low for very long lines.
+    Lines whose length is near a change of the number have the blocks of both,
+    so that they meet shorter and longer ones.
     """
-    votes = F.transform(words, lambda w: F.xxhash64(w))
-    n = F.size(words)
-
-    def dealt(hashes: Column, shift: int, log2: Column) -> Column:
-        last = F.call_function("shiftleft", F.lit(1), log2) - 1
-        return F.transform(
-            F.sequence(F.lit(0), last),
-            lambda i: F.filter(hashes, lambda h: F.shiftrightunsigned(h, shift).cast("int").bitwiseAND(last) == i),
-        )
+    near = (F.greatest(F.round(F.log2(n * x / BLOCK_WORDS)), F.lit(2)).cast("int") for x in (0.9, 1.0, 1.1))
+    return F.array_distinct(F.array(*near))
 
-    def of_number(log2: Column) -> Column:
-        first = F.floor(log2 / 2).cast("int")
-        blocks = F.flatten(F.transform(dealt(votes, 33, first), lambda part: dealt(part, 48, log2 - first)))
-        total = lambda block: F.aggregate(block, F.lit(0).cast("long"), lambda x, h: x + F.shiftrightunsigned(h, 24))
-        return F.transform(F.filter(blocks, lambda b: F.size(b) >= LEAST_WORDS), lambda b: F.xxhash64(log2, total(b)))
 
-    numbers = F.array_distinct(F.array(*(_blocks_log2(n * x) for x in (0.9, 1.0, 1.1))))
-    return F.flatten(F.transform(numbers, of_number))
+def simhash_blocks(lines: DataFrame) -> DataFrame:
+    """(a, b, block) for the blocks of each line's SimHash; ``lines`` has the key (a, b) and the ``text``.
+
+    Words become rows and are summed by line and block. Where ``lines`` is
+    partitioned by its key already, that needs no shuffle.
+    """
+    words = F.split("text", " ")
+    votes = (
+        lines.select("a", "b", words.alias("words"), _numbers_of_blocks(F.size(words)).alias("numbers"))
+        .select("a", "b", "numbers", F.explode("words").alias("word"))
+        .select("a", "b", F.xxhash64("word").alias("vote"), F.explode("numbers").alias("number"))
+    )
+    place = F.expr("shiftrightunsigned(vote, 33) & (shiftleft(1L, number) - 1)")
+    return (
+        votes.groupBy("a", "b", "number", place.alias("place"))
+        .agg(F.count("*").alias("n"), F.try_sum(F.expr("shiftrightunsigned(vote, 24)")).alias("total"))
+        .where(F.col("n") >= LEAST_WORDS).select("a", "b", F.xxhash64("number", "place", "n", "total").alias("block"))
+    )
 
 
 def spelled(words: Column) -> Column:
@@ -90,6 +95,29 @@ def spelled(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, sign), "")), "UTF-16BE")
 
 
+def parities(written: Column) -> list[Column]:
+    """128 bits, in two numbers, that tell which characters of a line occur an odd number of times.
+
+    One edit changes two bits at most, so lines with many different bits need no closer comparison.
+    """
+    def half(which: int) -> Column:
+        def flipped(bits: Column, c: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(c).bitwiseAND(63).cast("int"))
+            return F.when(F.shiftrightunsigned(F.xxhash64(c), 20).bitwiseAND(1) == which, bits.bitwiseXOR(bit)).otherwise(bits)
+
+        return F.aggregate(F.split(written, ""), F.lit(0).cast("long"), flipped)
+
+    return [half(0), half(1)]
+
+
+def _may_be_similar(u: str, v: str, min_similarity: float) -> Column:
+    """Whether the lengths and parities of two lines allow for the edit similarity."""
+    field = lambda name: (F.col(f"{u}.{name}"), F.col(f"{v}.{name}"))
+    allowed = _allowed(F.greatest(*field("n")), min_similarity)
+    bits = sum(F.bit_count(x.bitwiseXOR(y)) for x, y in (field("odd"), field("odd_too")))
+    return (F.abs(field("n")[0] - field("n")[1]) <= allowed) & (bits <= 2 * allowed)
+
+
 def _similar(pairs: DataFrame, written: DataFrame, min_similarity: float) -> DataFrame:
     """The ``pairs`` (u, v) of lines whose edit similarity is high enough."""
     left = written.select(F.col("a").alias("u"), F.col("text").alias("left_text"))
@@ -99,25 +127,31 @@ def _similar(pairs: DataFrame, written: DataFrame, min_similarity: float) -> Dat
     return pairs.distinct().join(left, "u").join(right, "v").where(edits >= 0).select("u", "v")
 
 
-def _line_groups(lines: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def _line_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
     """(node, component) for different lines, by the first half of their keys, joined by links of high edit similarity.
 
     Lines are first compared with one line of each of their blocks, and those similar to the same
     line belong together. The second comparison, of all lines that share a
     block, leaves out such pairs, so large groups of near copies stay cheap.
     """
-    marks = lines.where("blocks IS NOT NULL").select(F.col("line.a").alias("a"), F.explode("blocks").alias("block"))
-    shared = marks.groupBy("block").agg(F.min("a").alias("centre"), F.max("a").alias("other")).where("centre <> other")
-    members = marks.join(shared.select("block", "centre"), "block").distinct().checkpoint()
+    marks = simhash_blocks(lines)
+    shared = marks.groupBy("block").agg(F.min("a").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+    marked = marks.join(bounded_broadcast(shared, LOOKUP_MAX_ROWS), "block").checkpoint()
     written = (
-        texts.select(F.xxhash64("text").alias("a"), "text").join(members.select("a").distinct(), "a", "left_semi")
-        .dropDuplicates(["a"]).select("a", spelled(F.split("text", " ")).alias("text")).checkpoint()
+        lines.join(marked.select("a", "b").distinct(), ["a", "b"], "left_semi")
+        .select("a", spelled(F.split("text", " ")).alias("text")).dropDuplicates(["a"]).checkpoint()
+    )
+    odd, odd_too = parities(F.col("text"))
+    sketches = written.select("a", F.length("text").alias("n"), odd.alias("odd"), odd_too.alias("odd_too")).checkpoint()
+    members = marked.drop("b").join(sketches, "a").checkpoint()
+    to_centre = (
+        members.where("a <> centre").alias("v").join(sketches.alias("u"), F.expr("v.centre = u.a"))
+        .where(_may_be_similar("u", "v", min_similarity)).select(F.col("u.a").alias("u"), F.col("v.a").alias("v"))
     )
-    to_centre = members.where("a <> centre").select(F.col("centre").alias("u"), F.col("a").alias("v"))
     direct = _similar(to_centre, written, min_similarity).checkpoint()
 
     nearest = direct.groupBy("v").agg(F.min("u").alias("near"))
-    rooted = members.join(nearest, members.a == nearest.v, "left").select("block", "a", "centre", F.coalesce("near", "a").alias("root"))
+    rooted = members.join(nearest, members.a == nearest.v, "left").withColumn("root", F.coalesce("near", "a"))
     # Of two lines of different groups, one at least is outside the group of the block's centre.
     mixed = (
         rooted.groupBy("block").agg(F.min(F.struct(F.col("a") != F.col("centre"), "root")).alias("c"), F.min("root").alias("low"), F.max("root").alias("high"))
@@ -126,6 +160,7 @@ def _line_groups(lines: DataFrame, texts: DataFrame, min_similarity: float) -> D
     around = rooted.join(mixed, "block")
     apart = (
         around.where("root <> main").alias("u").join(around.alias("v"), "block").where("u.root <> v.root")
+        .where(_may_be_similar("u", "v", min_similarity))
         .select(F.least("u.a", "v.a").alias("u"), F.greatest("u.a", "v.a").alias("v"))
     )
     return connected_components(direct.union(_similar(apart, written, min_similarity)))
@@ -144,24 +179,33 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     checkpoint_root(docs.sparkSession)
     columns = [F.col("doc").getField(c) for c in docs.columns]
     rows = wrapped(docs).select("doc", content_key(*columns).alias("row"), F.col("doc").getField(id_col).alias("id"))
-    texts = _lines(rows, text_col)
-    words = F.split("text", " ")
-    lines = texts.select(
-        "row", "id", "pos", content_key("text").alias("line"), F.when(F.size(words) >= MIN_WORDS, simhash_blocks(words)).alias("blocks")
-    ).checkpoint()
-    linked = _line_groups(lines, texts, min_similarity)
-    groups = linked.union(linked.select("component", "component").distinct()).select(
-        "node", F.struct(F.col("component").alias("a"), F.lit(None).cast("long").alias("b")).alias("near")
+    occurrences = _lines(rows, text_col).select(
+        F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), "row", "pos",
+        F.struct(F.col("id").isNull().alias("last"), "id", "row", "pos").alias("at"), "text",
+    )
+    long_text = F.when(F.size(F.split("text", " ")) >= MIN_WORDS, F.col("text"))
+    lines = (
+        occurrences.groupBy("a", "b").agg(F.min("at").alias("first"), F.count("*").alias("n"), F.first(long_text).alias("text"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    grouped = lines.join(groups, F.col("line.a") == groups.node, "left").select(
-        "row", "pos", F.struct(F.col("id").isNull().alias("last"), "id", "row", "pos").alias("at"),
-        F.coalesce("near", "line").alias("root"),
+    lines.count()
+    linked = _line_groups(lines.where("text IS NOT NULL"), min_similarity)
+    groups = linked.union(linked.select("component", "component").distinct())
+    # Lines that occur once and resemble no other need no further look.
+    rooted = (
+        lines.join(groups, lines.a == groups.node, "left").where("n > 1 OR component IS NOT NULL")
+        .select("a", "b", "first", F.coalesce("component", "a").alias("root"), F.when(F.col("component").isNull(), F.col("b")).alias("root_b"))
     )
-    firsts = grouped.groupBy("root").agg(F.min("at").alias("first"), F.max("at").alias("final")).where("first <> final")
-    repeats = (
-        grouped.join(firsts.select("root", "first"), "root").where("at <> first")
-        .groupBy("row").agg(F.collect_set("pos").alias("dropped"))
+    firsts = rooted.groupBy("root", "root_b").agg(F.min("first").alias("kept"))
+    repeated = rooted.alias("r").join(firsts.alias("f"), F.expr("r.root = f.root AND r.root_b <=> f.root_b")).select("a", "b", "kept").checkpoint()
+    lines.unpersist()
+    dropped = (
+        occurrences.drop("text").join(bounded_broadcast(repeated, LOOKUP_MAX_ROWS), ["a", "b"])
+        .where("at <> kept").select("row", "pos").distinct().checkpoint()
     )
+    few = dropped.count() <= LOOKUP_MAX_ROWS
+    repeats = dropped.groupBy("row").agg(F.collect_list("pos").alias("dropped"))
+    repeats = F.broadcast(repeats) if few else repeats
     text = F.col("doc").getField(text_col)
     all_lines = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
