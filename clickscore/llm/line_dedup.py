@@ -11,7 +11,7 @@ its blocks only, so a changed word spoils two blocks at most and similar lines
 still agree in another one. Lines that share a block are compared word by word.
 A block keeps the sum of its votes instead of their signs, which tells more blocks apart.
 
-Before that, their lengths and 128 bits that tell which words a line holds an odd number of times rule out most
+Before that, their lengths and 256 bits that tell which words a line holds an odd number of times rule out most
 pairs that only share common words; neither test can rule out a similar pair.
 
 Everything is built from DataFrame functions.
@@ -95,36 +95,36 @@ def spelled(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, sign), "")), "UTF-16BE")
 
 
-def parities(written: Column) -> list[Column]:
-    """128 bits, in two numbers, that tell which characters of a line occur an odd number of times.
+def parities(lines: DataFrame) -> DataFrame:
+    """(a, n, odd): each line's number of words, and 256 bits, in four numbers, that tell which words it holds an odd number of times.
 
     One edit changes two bits at most, so lines with many different bits need no closer comparison.
     """
-    def half(which: int) -> Column:
-        def flipped(bits: Column, c: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(c).bitwiseAND(63).cast("int"))
-            return F.when(F.shiftrightunsigned(F.xxhash64(c), 20).bitwiseAND(1) == which, bits.bitwiseXOR(bit)).otherwise(bits)
-
-        return F.aggregate(F.split(written, ""), F.lit(0).cast("long"), flipped)
-
-    return [half(0), half(1)]
+    votes = lines.select("a", "b", F.explode(F.split("text", " ")).alias("word")).select("a", "b", F.xxhash64("word").alias("vote"))
+    bit = F.expr("shiftleft(1L, CAST(vote & 63 AS INT))")
+    part = F.shiftrightunsigned("vote", 20).bitwiseAND(3)
+    odd = (F.bit_xor(F.when(part == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"odd{i}") for i in range(4))
+    return votes.groupBy("a", "b").agg(F.count("*").alias("n"), *odd).select("a", "n", F.array(*(f"odd{i}" for i in range(4))).alias("odd"))
 
 
 def _may_be_similar(u: str, v: str, min_similarity: float) -> Column:
     """Whether the lengths and parities of two lines allow for the edit similarity."""
-    field = lambda name: (F.col(f"{u}.{name}"), F.col(f"{v}.{name}"))
-    allowed = _allowed(F.greatest(*field("n")), min_similarity)
-    bits = sum(F.bit_count(x.bitwiseXOR(y)) for x, y in (field("odd"), field("odd_too")))
-    return (F.abs(field("n")[0] - field("n")[1]) <= allowed) & (bits <= 2 * allowed)
+    lengths = F.col(f"{u}.n"), F.col(f"{v}.n")
+    allowed = _allowed(F.greatest(*lengths), min_similarity)
+    bits = sum(F.bit_count(F.get(f"{u}.odd", F.lit(i)).bitwiseXOR(F.get(f"{v}.odd", F.lit(i)))) for i in range(4))
+    return (F.abs(lengths[0] - lengths[1]) <= allowed) & (bits <= 2 * allowed)
 
 
 def _similar(pairs: DataFrame, written: DataFrame, min_similarity: float) -> DataFrame:
     """The ``pairs`` (u, v) of lines whose edit similarity is high enough."""
-    left = written.select(F.col("a").alias("u"), F.col("text").alias("left_text"))
-    right = written.select(F.col("a").alias("v"), F.col("text").alias("right_text"))
+    pairs = pairs.distinct().checkpoint()
+    ends = pairs.select(F.col("u").alias("a")).union(pairs.select("v")).distinct()
+    texts = written.join(bounded_broadcast(ends, LOOKUP_MAX_ROWS), "a", "left_semi")
+    left = texts.select(F.col("a").alias("u"), F.col("text").alias("left_text"))
+    right = texts.select(F.col("a").alias("v"), F.col("text").alias("right_text"))
     longest = F.greatest(F.length("left_text"), F.length("right_text"))
     edits = F.call_function("levenshtein", F.col("left_text"), F.col("right_text"), _allowed(longest, min_similarity))
-    return pairs.distinct().join(left, "u").join(right, "v").where(edits >= 0).select("u", "v")
+    return pairs.join(left, "u").join(right, "v").where(edits >= 0).select("u", "v")
 
 
 def _line_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
@@ -137,12 +137,9 @@ def _line_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
     marks = simhash_blocks(lines)
     shared = marks.groupBy("block").agg(F.min("a").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     marked = marks.join(bounded_broadcast(shared, LOOKUP_MAX_ROWS), "block").checkpoint()
-    written = (
-        lines.join(marked.select("a", "b").distinct(), ["a", "b"], "left_semi")
-        .select("a", spelled(F.split("text", " ")).alias("text")).dropDuplicates(["a"]).checkpoint()
-    )
-    odd, odd_too = parities(F.col("text"))
-    sketches = written.select("a", F.length("text").alias("n"), odd.alias("odd"), odd_too.alias("odd_too")).checkpoint()
+    alike = lines.join(bounded_broadcast(marked.select("a", "b").distinct(), LOOKUP_MAX_ROWS), ["a", "b"], "left_semi")
+    written = alike.select("a", spelled(F.split("text", " ")).alias("text")).checkpoint()
+    sketches = parities(alike).checkpoint()
     members = marked.drop("b").join(sketches, "a").checkpoint()
     to_centre = (
         members.where("a <> centre").alias("v").join(sketches.alias("u"), F.expr("v.centre = u.a"))
