@@ -89,18 +89,28 @@ def _secret(span: Column) -> Column:
     return F.xxhash64(span["part"])
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source") -> DataFrame:
+def find_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source",
+                 corpus: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``secrets``: (start, kind, end, value, part, owners, live) for each finding, by start.
 
     ``live`` is true for findings of one owner with a varied value, false for
     those of at least three owners, null in between. Null or empty texts have
     an empty list. Copies of a text get the same list.
+
+    Owners are counted over ``docs`` and ``corpus``, the table that ``docs`` was
+    taken from: once copies are removed, a widely copied example has one owner left.
     """
+    def owners_of(found: DataFrame) -> DataFrame:
+        return found.where(F.size("all") > 0).select(
+            F.col("doc").getField(repository_col).alias("repository"), F.col("doc").getField(owner_col).alias("owner"),
+            F.explode_outer(F.array_distinct(F.transform("all", _secret))).alias("secret"),
+        )
+
     found = scanned(docs, text_col).withColumn("all", F.concat("base", "extra"))
-    owned = found.where(F.size("all") > 0).select(
-        F.col("doc").getField(repository_col).alias("repository"), F.col("doc").getField(owner_col).alias("owner"),
-        F.explode_outer(F.array_distinct(F.transform("all", _secret))).alias("secret"),
-    )
+    owned = owners_of(found)
+    if corpus is not None:
+        columns = dict.fromkeys((repository_col, owner_col, text_col))
+        owned = owned.union(owners_of(scanned(corpus.select(*columns), text_col).withColumn("all", F.concat("base", "extra"))))
     per_text = (
         found.where(F.size("all") > 0).select(content_key("text").alias("key"), F.transform("all", _secret).alias("secrets"))
         .groupBy("key").agg(F.first("secrets").alias("secrets"))
@@ -128,12 +138,13 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def redact_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source") -> DataFrame:
+def redact_secrets(docs: DataFrame, text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source",
+                   corpus: DataFrame | None = None) -> DataFrame:
     """``docs`` with every finding replaced: <EXAMPLE_SECRET> for widely copied ones, else <SECRET>.
 
-    All occurrences of a found string go, the longest strings first.
+    All occurrences of a found string go, the longest strings first. ``corpus`` is as for ``find_secrets``.
     """
-    found = find_secrets(docs, text_col, repository_col, owner_col)
+    found = find_secrets(docs, text_col, repository_col, owner_col, corpus)
     longest_first = F.array_sort(F.transform("secrets", lambda s: F.struct(
         (-F.length(s["value"])).alias("order"), s["value"].alias("value"),
         F.when(s["live"] == F.lit(False), "<EXAMPLE_SECRET>").otherwise("<SECRET>").alias("by"),
