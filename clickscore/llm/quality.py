@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscore.llm.rows import WORD, read_documents, spread_join, unwrapped, wrapped
-from clickscore.session import checkpoint_root
+from clickscore.session import checkpoint_root, work_dir
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = "#*$%&|<>"
 MAX_HOST_FAILURE = 0.5
+# Up to this many rejected hosts are sent to every executor; more are joined by a shuffle.
+HOST_LOOKUP_MAX_ROWS = 1_000_000
 
 METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -130,11 +132,22 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                      max_host_failure: float = MAX_HOST_FAILURE) -> DataFrame:
-    """The rows of ``docs`` that pass the rules and whose host isn't rejected."""
-    checked = measured(docs, text_col).select("doc", F.col("doc").getField(host_col).alias("host"), "base_failed")
-    hosts = host_failures(checked.where("host IS NOT NULL"))
-    bad = hosts.where(F.col("failure_rate") > max_host_failure).select("host")
-    return unwrapped(spread_join(checked.where("NOT base_failed"), bad, "host", F.col("doc").getField(id_col), "left_anti"))
+    """The rows of ``docs`` that pass the rules and whose host isn't rejected.
+
+    Each text is measured once: rows that pass are kept in a table under the
+    shared work folder until all hosts are judged.
+    """
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "quality")
+    measured(docs, text_col).select(
+        F.when(~F.col("base_failed"), F.col("doc")).alias("doc"), F.col("doc").getField(host_col).alias("host"), "base_failed"
+    ).write.parquet(folder)
+    checked = spark.read.parquet(folder)
+    hosts = host_failures(checked.where("host IS NOT NULL").select("host", "base_failed"))
+    bad = hosts.where(F.col("failure_rate") > max_host_failure).select("host").checkpoint()
+    passed = checked.where("NOT base_failed")
+    if bad.count() <= HOST_LOOKUP_MAX_ROWS:
+        return unwrapped(passed.join(F.broadcast(bad), "host", "left_anti"))
+    return unwrapped(spread_join(passed, bad, "host", F.col("doc").getField(id_col), "left_anti"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
