@@ -8,7 +8,7 @@ import pytest
 from clickscore.sources.lakehouse import read_gold
 from clickscore.streaming.job import ScoringModel, run_scoring_job
 from clickscore.streaming.layers import GoldBatchWriter
-from clickscore.schemas import GOLD_SCHEMA
+from clickscore.schemas import GOLD_LOG_SCHEMA, GOLD_SCHEMA
 from tests.fixtures import body, write_landing_file, write_tables
 
 
@@ -102,6 +102,19 @@ def test_retried_batch_replaces_its_rows(spark):
     assert sorted((r["batch_id"], r["user_session"]) for r in stored.collect()) == [(b, s) for b in (0, 1) for s in ("s1", "s2")]
 
 
+def test_many_batches_are_appended_by_one_job(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="gold-") + "/gold"
+    w = {"start": dt.datetime(2024, 1, 1), "end": dt.datetime(2024, 1, 1, 0, 1)}
+    log = spark.createDataFrame([(w, f"s{i}", 0.0, 1, 0.1, "LOW", "LOG_ONLY", i // 2) for i in range(8)], GOLD_LOG_SCHEMA)
+    writer = GoldBatchWriter(target)
+    monkeypatch.setattr(GoldBatchWriter, "__call__", None)
+    writer.write_all(log)
+    assert read_gold(spark, target, with_batch_id=True).exceptAll(log).count() == 0
+    writer.write_all(log.where("batch_id IN (1, 2)"))
+    stored = read_gold(spark, target, with_batch_id=True)
+    assert stored.count() == 8 and stored.exceptAll(log).count() == 0
+
+
 def test_malformed_line_is_one_null_bronze_row(spark, model):
     landing = tempfile.mkdtemp(prefix="landing-")
     # A cut-off line, made up for the test.
