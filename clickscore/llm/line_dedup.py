@@ -22,11 +22,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickscore.llm.components import connected_components
 from clickscore.llm.rows import content_key, read_documents, unwrapped, wrapped
 from clickscore.operators.enrich import bounded_broadcast
-from clickscore.session import checkpoint_root
+from clickscore.session import brief_shuffles, checkpoint_root
 
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -34,7 +35,8 @@ MIN_SIMILARITY = 0.8
 BLOCK_WORDS = 5
 LEAST_WORDS = 2
 # Tables of up to this many narrow rows are sent to every executor; larger ones are joined by a shuffle.
-LOOKUP_MAX_ROWS = 2_000_000
+# Each of them passes through the driver, which keeps it for a while.
+LOOKUP_MAX_ROWS = 300_000
 
 
 def normalised(line: Column) -> Column:
@@ -134,13 +136,16 @@ def _line_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
     line belong together. The second comparison, of all lines that share a
     block, leaves out such pairs, so large groups of near copies stay cheap.
     """
-    marks = simhash_blocks(lines)
-    shared = marks.groupBy("block").agg(F.min("a").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
-    marked = marks.join(bounded_broadcast(shared, LOOKUP_MAX_ROWS), "block").checkpoint()
-    alike = lines.join(bounded_broadcast(marked.select("a", "b").distinct(), LOOKUP_MAX_ROWS), ["a", "b"], "left_semi")
+    in_block = Window.partitionBy("block")
+    marked = (
+        simhash_blocks(lines).select("a", "block")
+        .select("a", "block", F.min("a").over(in_block).alias("centre"), F.count("*").over(in_block).alias("n"))
+        .where("n > 1").drop("n").checkpoint()
+    )
+    alike = lines.join(bounded_broadcast(marked.select("a").distinct(), LOOKUP_MAX_ROWS), "a", "left_semi")
     written = alike.select("a", spelled(F.split("text", " ")).alias("text")).checkpoint()
     sketches = parities(alike).checkpoint()
-    members = marked.drop("b").join(sketches, "a").checkpoint()
+    members = marked.join(sketches, "a").checkpoint()
     to_centre = (
         members.where("a <> centre").alias("v").join(sketches.alias("u"), F.expr("v.centre = u.a"))
         .where(_may_be_similar("u", "v", min_similarity)).select(F.col("u.a").alias("u"), F.col("v.a").alias("v"))
@@ -163,19 +168,8 @@ def _line_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
     return connected_components(direct.union(_similar(apart, written, min_similarity)))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``docs`` with repeated lines removed from the text, and ``n_dropped_lines``.
-
-    Lines of fewer than five words repeat only lines with the same words, and
-    lines without letters or digits always stay. Occurrences are ordered by id
-    (null last), then by a hash of the row, then by position. Rows equal in
-    every column are one document in this order, and all keep the same lines.
-    A null text stays null, and a text that loses every line is empty.
-    """
-    checkpoint_root(docs.sparkSession)
-    columns = [F.col("doc").getField(c) for c in docs.columns]
-    rows = wrapped(docs).select("doc", content_key(*columns).alias("row"), F.col("doc").getField(id_col).alias("id"))
+def _repeats(rows: DataFrame, text_col: str, min_similarity: float) -> DataFrame:
+    """(row, pos) of every line that an earlier one repeats."""
     occurrences = _lines(rows, text_col).select(
         F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), "row", "pos",
         F.struct(F.col("id").isNull().alias("last"), "id", "row", "pos").alias("at"), "text",
@@ -196,10 +190,27 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     firsts = rooted.groupBy("root", "root_b").agg(F.min("first").alias("kept"))
     repeated = rooted.alias("r").join(firsts.alias("f"), F.expr("r.root = f.root AND r.root_b <=> f.root_b")).select("a", "b", "kept").checkpoint()
     lines.unpersist()
-    dropped = (
+    return (
         occurrences.drop("text").join(bounded_broadcast(repeated, LOOKUP_MAX_ROWS), ["a", "b"])
         .where("at <> kept").select("row", "pos").distinct().checkpoint()
     )
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """``docs`` with repeated lines removed from the text, and ``n_dropped_lines``.
+
+    Lines of fewer than five words repeat only lines with the same words, and
+    lines without letters or digits always stay. Occurrences are ordered by id
+    (null last), then by a hash of the row, then by position. Rows equal in
+    every column are one document in this order, and all keep the same lines.
+    A null text stays null, and a text that loses every line is empty.
+    """
+    checkpoint_root(docs.sparkSession)
+    columns = [F.col("doc").getField(c) for c in docs.columns]
+    rows = wrapped(docs).select("doc", content_key(*columns).alias("row"), F.col("doc").getField(id_col).alias("id"))
+    with brief_shuffles(docs.sparkSession):
+        dropped = _repeats(rows, text_col, min_similarity)
     few = dropped.count() <= LOOKUP_MAX_ROWS
     repeats = dropped.groupBy("row").agg(F.collect_list("pos").alias("dropped"))
     repeats = F.broadcast(repeats) if few else repeats

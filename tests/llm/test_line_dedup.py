@@ -1,4 +1,7 @@
 import random
+import tempfile
+import time
+from pathlib import Path
 
 from clickscore.llm.line_dedup import drop_repeated_lines
 
@@ -81,6 +84,22 @@ def test_groups_equal_those_of_comparing_all_pairs(docs_of):
     assert 6 <= len(set(root)) < len(texts) / 2
 
 
+def shuffles_on_disk():
+    return {f.name.split("_")[1] for f in Path(tempfile.gettempdir()).glob("blockmgr-*/*/shuffle_*.data")}
+
+
+def test_finished_steps_leave_no_shuffle_files(spark, docs_of):
+    """The shuffle behind the kept table of lines may outlast its query, and stages that a changed plan no longer needed."""
+    docs = docs_of([(i, f"{line(i % 3)}\n{line(i)} {i}", "a") for i in range(9)])
+    before = shuffles_on_disk()
+    out = drop_repeated_lines(docs)
+    deadline = time.time() + 10
+    while len(left := shuffles_on_disk() - before) > 3 and time.time() < deadline:
+        time.sleep(0.2)
+    assert len(left) <= 3
+    assert out.count() == out.count() == 9
+
+
 def word_edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
