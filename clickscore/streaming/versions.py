@@ -24,8 +24,8 @@ from clickscore.operators.windows import DEFAULT_WINDOW, SESSION, add_scores, wi
 from clickscore.schemas import GOLD_FIELDS, GOLD_LOG_SCHEMA, RAW_EVENT_SCHEMA
 from clickscore.sources.lakehouse import Lakehouse, read_batches
 from clickscore.sources.models import Coefficients
-from clickscore.streaming.job import ScoringModel, model_lookups, raise_if_failed
-from clickscore.streaming.layers import DEFAULT_WATERMARK, GoldBatchWriter, start_bronze, wait_for_commit_log
+from clickscore.streaming.job import ScoringModel, model_lookups
+from clickscore.streaming.layers import DEFAULT_WATERMARK, GoldBatchWriter, drain_bronze, raise_if_failed, wait_for_commit_log
 
 FILE_FIELDS = (T.StructField("file_name", T.StringType()), T.StructField("landed_at", T.TimestampType()))
 # What Gold keeps beside its own columns: the landing file's number, and the one total that no Gold column tells.
@@ -98,9 +98,7 @@ def run_change_log(spark: SparkSession, landing_dir: str, lakehouse_root: str, m
     Running it again later goes on from the checkpoints. The log doesn't depend on how many files share a micro-batch.
     """
     lake = Lakehouse(lakehouse_root.rstrip("/"))
-    bronze = start_bronze(spark, landing_dir, lake, "available_now", max_files_per_trigger, with_file=True)
-    bronze.awaitTermination()
-    raise_if_failed(bronze)
+    drain_bronze(spark, landing_dir, lake, max_files_per_trigger, with_file=True)
     wait_for_commit_log(spark, lake.bronze)
     norms = model_lookups(model)[1]
     rows = spark.readStream.schema(T.StructType([*RAW_EVENT_SCHEMA.fields, *FILE_FIELDS])).parquet(lake.bronze)

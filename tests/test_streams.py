@@ -5,9 +5,9 @@ import tempfile
 
 import pytest
 
-from clickscore.sources.lakehouse import read_gold
+from clickscore.sources.lakehouse import Lakehouse, read_gold
 from clickscore.streaming.job import ScoringModel, run_scoring_job
-from clickscore.streaming.layers import GoldBatchWriter
+from clickscore.streaming.layers import GoldBatchWriter, drain_bronze
 from clickscore.schemas import GOLD_LOG_SCHEMA, GOLD_SCHEMA
 from tests.fixtures import body, write_landing_file, write_tables
 
@@ -192,3 +192,15 @@ def test_split_input_without_late_rows_equals_batch(spark):
     expected = batch.batch_intent_scoring(spark, tables)
     assert latest.exceptAll(expected.select(*latest.columns)).count() == 0
     assert expected.select(*latest.columns).exceptAll(latest).count() == 0
+
+
+def test_many_small_files_are_looked_up_in_few_tasks(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for i in range(70):
+        write_landing_file(landing, f"f{i:02}.json", [ev(f"s{i}", "00:00:10")], 1_700_000_000 + i)
+    lake = Lakehouse(tempfile.mkdtemp(prefix="lake-"))
+    query = drain_bronze(spark, landing, lake)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(lake.bronze).count() == 70
