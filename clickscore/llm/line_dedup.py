@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from clickscore.llm.components import connected_components
 from clickscore.llm.rows import content_key, read_documents, unwrapped, wrapped
 from clickscore.operators.enrich import bounded_broadcast
-from clickscore.session import brief_shuffles, checkpoint_root
+from clickscore.session import brief_shuffles, checkpoint_root, conf_set
 
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -175,11 +175,11 @@ def _repeats(rows: DataFrame, text_col: str, min_similarity: float) -> DataFrame
         F.struct(F.col("id").isNull().alias("last"), "id", "row", "pos").alias("at"), "text",
     )
     long_text = F.when(F.size(F.split("text", " ")) >= MIN_WORDS, F.col("text"))
-    lines = (
-        occurrences.groupBy("a", "b").agg(F.min("at").alias("first"), F.count("*").alias("n"), F.first(long_text).alias("text"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    lines.count()
+    lines = occurrences.groupBy("a", "b").agg(F.min("at").alias("first"), F.count("*").alias("n"), F.first(long_text).alias("text"))
+    # A cached table would keep the shuffle that made it, all lines with their texts, on disk beside itself; this doesn't.
+    # Without adaptive execution the lines stay partitioned by their key, so their words need no shuffle.
+    with conf_set(lines.sparkSession, spark__sql__adaptive__enabled="false"):
+        lines = lines.localCheckpoint(storageLevel=StorageLevel.MEMORY_AND_DISK)
     linked = _line_groups(lines.where("text IS NOT NULL"), min_similarity)
     groups = linked.union(linked.select("component", "component").distinct())
     # Lines that occur once and resemble no other need no further look.
@@ -189,7 +189,6 @@ def _repeats(rows: DataFrame, text_col: str, min_similarity: float) -> DataFrame
     )
     firsts = rooted.groupBy("root", "root_b").agg(F.min("first").alias("kept"))
     repeated = rooted.alias("r").join(firsts.alias("f"), F.expr("r.root = f.root AND r.root_b <=> f.root_b")).select("a", "b", "kept").checkpoint()
-    lines.unpersist()
     return (
         occurrences.drop("text").join(bounded_broadcast(repeated, LOOKUP_MAX_ROWS), ["a", "b"])
         .where("at <> kept").select("row", "pos").distinct().checkpoint()

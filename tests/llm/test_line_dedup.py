@@ -100,6 +100,19 @@ def test_finished_steps_leave_no_shuffle_files(spark, docs_of):
     assert out.count() == out.count() == 9
 
 
+def test_kept_lines_leave_no_copy_of_the_texts(spark, docs_of):
+    """Only small shuffle files may stay, not the one that brought equal lines together."""
+    texts = ["\n".join(line(1000 * i + k) for k in range(50)) for i in range(40)]
+    folder = Path(tempfile.gettempdir())
+    before = set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+    out = drop_repeated_lines(docs_of([(i, t, "a") for i, t in enumerate(texts)]))
+    size, deadline = sum(map(len, texts)), time.time() + 10
+    while (left := sum(f.stat().st_size for f in set(folder.glob("blockmgr-*/*/shuffle_*.data")) - before)) > size / 10 and time.time() < deadline:
+        time.sleep(0.2)
+    assert left <= size / 10
+    assert {r.text for r in out.collect()} == set(texts)
+
+
 def word_edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
