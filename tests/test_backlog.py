@@ -70,6 +70,21 @@ def test_stopped_job_goes_on_with_its_step(spark, tmp_path, model, monkeypatch):
     assert gold[0] == gold[1]
 
 
+def test_bronze_writes_ahead_but_keeps_its_turn(spark, tmp_path):
+    """The rows of a step are written while others take the one before, and only in place afterwards."""
+    table, seen = tmp_path / "bronze", []
+
+    def turn():
+        seen.append((len(list(table.glob("_staging/*/_SUCCESS"))), sorted(p.name for p in table.glob("step=*"))))
+
+    write = backlog.StepWriter(str(table), turn)
+    table.mkdir()
+    for step in (0, 1, 1):
+        write(spark.range(3), step)
+    assert seen == [(1, []), (1, ["step=0"])]
+    assert spark.read.parquet(str(table)).count() == 6
+
+
 def test_empty_landing_folder_has_no_steps(spark, tmp_path, model):
     (tmp_path / "landing").mkdir()
     assert catch_up(spark, tmp_path / "landing", Lakehouse(str(tmp_path / "lake")), model) == {}
