@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,11 @@ TOKENIZER = "word_bpe_49k.json"
 _REMEMBERED_WORDS = 1_000_000
 
 
+def only_letters(word: str) -> bool:
+    """Whether a word is made of letters, also when it is normalised and in lower case, which can part marks from letters."""
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Encodes texts word by word, with a memory of words seen before.
 
@@ -52,12 +58,27 @@ class WordEncoder:
         self.plain.normalizer, self.plain.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.WhitespaceSplit()
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str], tokenizer) -> None:
+    def _learn(self, words: list[str]) -> None:
         for start in range(0, len(words), 10_000):
             part = words[start : start + 10_000]
-            ids = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            joined, ends = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), [4 * n for n in accumulate(map(len, ids))]
-            self.known.update(zip(part, map(joined.__getitem__, map(slice, [0, *ends], ends))))
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self._remember(part, np.fromiter(chain.from_iterable(ids), "<u4"), accumulate(map(len, ids)))
+
+    def _learn_letters(self, words: list[str], tokenizer) -> None:
+        """Words that the tokenizer doesn't split are encoded as one text, which takes less time than one text each."""
+        for start in range(0, len(words), 1_000):
+            part = words[start : start + 1_000]
+            found = tokenizer.encode(" ".join(part), add_special_tokens=False)
+            lengths = np.bincount(np.array(found.word_ids, dtype="int64"), minlength=len(part))
+            if len(lengths) == len(part):
+                self._remember(part, np.array(found.ids, dtype="<u4"), lengths.cumsum().tolist())
+            else:
+                self._learn(part)
+
+    def _remember(self, words: list[str], ids: np.ndarray, ends: Iterable[int]) -> None:
+        """``ids`` has those of all words, one after the other; ``ends`` tells where each word's end."""
+        joined, places = ids.tobytes(), [4 * n for n in ends]
+        self.known.update(zip(words, map(joined.__getitem__, map(slice, [0, *places], places))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > _REMEMBERED_WORDS:
@@ -68,12 +89,14 @@ class WordEncoder:
         for word in new:
             letters = word.rstrip(punctuation)
             # A word may hold the name of a special token, <|...|>, which stays whole.
-            if letters != word and letters.isalpha() and letters.isascii():
+            if letters != word and only_letters(letters):
                 closed[word] = letters, word[len(letters) :]
         parts = new.difference(closed).union(chain.from_iterable(closed.values())).difference(known)
-        plain = {w for w in parts if w.isalpha() and w.isascii()}
-        self._learn(list(plain), self.plain)
-        self._learn(list(parts - plain), self.tokenizer)
+        letters = {w for w in parts if only_letters(w)}
+        plain = {w for w in letters if w.isascii()}
+        self._learn_letters(list(plain), self.plain)
+        self._learn_letters(list(letters - plain), self.tokenizer)
+        self._learn(list(parts - letters))
         for word, (letters, signs) in closed.items():
             known[word] = known[letters] + known[signs]
         return [b"".join(map(known.__getitem__, words)) for words in split]

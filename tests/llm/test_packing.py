@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from clickscore.llm.packing import OPEN_SEQUENCES, BestFit, pack_documents, packed_documents
+from clickscore.llm.packing import OPEN_SEQUENCES, BestFit, WordEncoder, pack_documents, packed_documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -44,6 +44,23 @@ def test_odd_texts(docs_of):
     assert pack_documents(docs_of([]), PATH).count() == 0
 
 
+def test_letters_that_come_apart_keep_their_ids():
+    """Words learnt together have the ids of the whole text, also when lower case or normalising parts a mark from its letter."""
+    words = ["İstanbul", "été,", "e\u0301te\u0301", "\u0958लम", "ΣΑΣ!", "plain", "Größe", "ñ", "don't", "naïve.", "東京", "ŉ", "İ!"]
+    texts = [" ".join(words[i:] + words[:i]) for i in range(len(words))] + ["Étude İ", "été étude!"]
+    whole = Tokenizer.from_file(PATH)
+    ids = [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(PATH).encode(texts)]
+    assert ids == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_of_letters_are_encoded_together():
+    encoder = WordEncoder(PATH)
+    alone = []
+    encoder._learn = alone.extend
+    encoder._learn_letters(["été", "größe"], encoder.tokenizer)
+    assert not alone and set(encoder.known) == {"été", "größe"}
+
+
 def test_best_fit_keeps_to_its_bins():
     rng, packer, filled = random.Random(3), BestFit(100, 4), {}
     for _ in range(2000):
